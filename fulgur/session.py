@@ -59,3 +59,15 @@ def work_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint folder for an intermediate table."""
     root = ensure_checkpoint_dir(spark)
     return os.path.join(root, "fulgur-work", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def ship_by_value(module) -> None:
+    """Serialize a module's functions by value for Python workers.
+
+    Functions handed to ``mapInPandas`` / ``applyInPandas`` are pickled; by
+    default a function defined in an importable module is pickled by name and
+    the executors would need this package installed. Registering the module
+    makes the function and the helpers it uses travel with the task.
+    """
+    from pyspark import cloudpickle
+    cloudpickle.register_pickle_by_value(module)
