@@ -253,3 +253,94 @@ def run_rule_local(rows, params: AdaptiveParams = AdaptiveParams()):
                                 params.theta3km, params.hold, params.recheck,
                                 lambda s, e, k: segs.append((s, e, SEGMENT_TYPES[k]))))
     return flags, segs
+
+
+SWEEP_OUTPUT = T.StructType([
+    T.StructField("_fold", T.IntegerType()),
+    T.StructField("seuil", T.DoubleType()),
+    T.StructField("seg_us", T.LongType()),
+    T.StructField("cg20", T.LongType()),
+    T.StructField("unflagged_cg20", T.LongType()),
+])
+
+
+def _sweep_walker(grid: list, hold_s: int, recheck_s: int):
+    hold = hold_s * MICROS
+    recheck = recheck_s * MICROS
+
+    def walk(batches):
+        key = None
+        states = None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            air = pdf["airport"].to_numpy(object)
+            fold = pdf["_fold"].to_numpy(np.int64)
+            epi = pdf["_episode"].to_numpy(np.int64)
+            ts = pdf[TS].to_numpy(np.int64)
+            cg = pdf["cg20"].to_numpy(bool)
+            p10 = pdf["probas_10"].to_numpy(float)
+            p15 = pdf["probas_15"].to_numpy(float)
+            p30 = pdf["probas_30"].to_numpy(float)
+            p3 = pdf["probas_15_3km"].to_numpy(float)
+            # per (fold, θ) sums over this batch
+            sums = {}
+            seg_total = [0] * len(grid)
+
+            def make_emit(j):
+                def emit(s, e, kind):
+                    seg_total[j] += e - s
+                return emit
+
+            emits = [make_emit(j) for j in range(len(grid))]
+            for i in range(len(pdf)):
+                k = (fold[i], air[i], epi[i])
+                if k != key:
+                    if key is not None:
+                        _flush(sums, key[0], grid, seg_total)
+                    key = k
+                    states = [RuleState() for _ in grid]
+                t, c = int(ts[i]), bool(cg[i])
+                a, b, d, e = float(p10[i]), float(p15[i]), float(p30[i]), float(p3[i])
+                f = int(fold[i])
+                for j, th in enumerate(grid):
+                    flag = states[j].step(t, c, a, b, d, e, th, th, th, th, hold, recheck, emits[j])
+                    if c:
+                        acc = sums.setdefault((f, j), [0, 0, 0])
+                        acc[1] += 1
+                        acc[2] += 1 - flag
+            _flush(sums, key[0], grid, seg_total)
+            rows = [(int(f), float(grid[j]), int(v[0]), int(v[1]), int(v[2]))
+                    for (f, j), v in sums.items()]
+            yield pd.DataFrame(rows, columns=["_fold", "seuil", "seg_us", "cg20", "unflagged_cg20"])
+
+    return walk
+
+
+def _flush(sums, fold, grid, seg_total):
+    """Move the segment time emitted so far into the fold's sums."""
+    for j in range(len(grid)):
+        if seg_total[j]:
+            acc = sums.setdefault((int(fold), j), [0, 0, 0])
+            acc[0] += seg_total[j]
+            seg_total[j] = 0
+
+
+def sweep_thresholds(scored_folds: DataFrame, grid: list, hold: int = 600, recheck: int = 30,
+                     gap: int = 3600) -> DataFrame:
+    """Run the rule for every θ of ``grid`` (one θ for all four scores) on each
+    fold separately. ``scored_folds`` carries ``_fold``; episodes are cut
+    within (fold, site). Returns per (fold, θ): summed segment length (micros),
+    CG20 rows and unflagged CG20 rows. Each row is read once and walked for
+    every θ in the same task, so the grid never multiplies the shuffled data.
+    """
+    AdaptiveParams(hold=hold, gap=gap)
+    x = storm_episodes(scored_folds.withColumn("cg20", cg_within()), gap, ("_fold", "airport"))
+    inp = x.select("_fold", "airport", "_episode", TS, "cg20", "lightning_id",
+                   "probas_10", "probas_15", "probas_30", "probas_15_3km")
+    walked = (inp.repartition("_fold", "airport", "_episode")
+              .sortWithinPartitions("_fold", "airport", "_episode", TS, "lightning_id")
+              .mapInPandas(_sweep_walker(list(grid), hold, recheck), SWEEP_OUTPUT))
+    return (walked.groupBy("_fold", "seuil")
+            .agg(F.sum("seg_us").alias("seg_us"), F.sum("cg20").alias("cg20"),
+                 F.sum("unflagged_cg20").alias("unflagged_cg20")))
