@@ -225,13 +225,15 @@ def run_adaptive(scored: DataFrame, params: AdaptiveParams = AdaptiveParams(),
     ``scored`` holds clean strikes with four non-null probabilities. Returns
     ``(rows, segments)``: every input row with ``alerte`` (0/1) and
     ``_episode``, and one row per emitted segment (``airport``,
-    ``alert_start``, ``alert_end``, ``type``, ``_episode``).
+    ``alert_start``, ``alert_end``, ``type``, ``_episode``). The walk output is
+    checkpointed once and both results are read from it.
     """
-    x = storm_episodes(scored.withColumn("cg20", cg_within()), params.gap, group)
+    from fulgur.session import materialize
+    x = materialize(storm_episodes(scored.withColumn("cg20", cg_within()), params.gap, group))
     inp = x.select(*RULE_INPUT)
-    walked = (inp.repartition("airport", "_episode")
-              .sortWithinPartitions("airport", "_episode", TS, "lightning_id")
-              .mapInPandas(_walker(params), RULE_OUTPUT))
+    walked = materialize(inp.repartition("airport", "_episode")
+                         .sortWithinPartitions("airport", "_episode", TS, "lightning_id")
+                         .mapInPandas(_walker(params), RULE_OUTPUT))
     flags = walked.filter(F.col("kind") == "row").select("airport", "lightning_id", "alerte")
     rows = x.join(flags, on=["airport", "lightning_id"], how="inner")
     segs = walked.filter(F.col("kind") == "seg").select(

@@ -71,3 +71,14 @@ def ship_by_value(module) -> None:
     """
     from pyspark import cloudpickle
     cloudpickle.register_pickle_by_value(module)
+
+
+def materialize(df):
+    """Write ``df`` to the checkpoint folder and return it with a cut lineage.
+
+    Used between the stages of long pipelines: later stages read the written
+    partitions instead of re-planning and re-running the whole history, and a
+    lost executor costs only the work since the last checkpoint.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
