@@ -5,14 +5,11 @@ from __future__ import annotations
 
 import math
 import os
-import sys
 import tempfile
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
-from fulgur.session import build_session  # noqa: E402
+from fulgur.session import build_session
 
 TABLES = ["strikes", "strike_scores", "strike_uploads", "sites", "variable_dictionary"]
 
