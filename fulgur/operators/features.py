@@ -100,12 +100,15 @@ class FeatureOptions:
     look-ahead targets and labels (never available when serving).
     ``cg3_include_current`` keeps the current row as a candidate for the next
     ground strike within 3 km, as the original target definition does.
+    ``group`` names the columns of one ordered sequence (one site by default;
+    one site of one uploaded file when scoring uploads).
     """
 
     serving: bool = False
     targets: bool = True
     cg3_include_current: bool = True
     bucket_seconds: int = 6 * 3600
+    group: tuple = ("airport",)
 
 
 def _log_cap(x: Column, cap: float = RECENCY_CAP) -> Column:
@@ -136,7 +139,8 @@ def strike_features(strikes: DataFrame, sites: DataFrame | None = None,
     Returns the input columns plus every column of ``FAMILIES`` (the target
     family only with ``options.targets``).
     """
-    seq = Sequence(bucket_seconds=options.bucket_seconds, halo_seconds=70 * 60)
+    seq = Sequence(group=tuple(options.group), bucket_seconds=options.bucket_seconds,
+                   halo_seconds=70 * 60)
     has_alert_id = F.col("airport_alert_id").isNotNull()
     cg = ~F.col("icloud")
     cg3 = cg & (F.col("dist") <= F.lit(INNER_KM))
@@ -292,9 +296,10 @@ def strike_features(strikes: DataFrame, sites: DataFrame | None = None,
     keep = [c for c in base_cols] + [TS]
     x = x.select(*keep, *[v.alias(k) for k, v in out.items()])
     # recorded-alert start: one keyed aggregation joined back on the alert key
-    alerts = (strikes.filter(has_alert_id).groupBy("airport", "airport_alert_id")
+    akey = list(dict.fromkeys([*options.group, "airport", "airport_alert_id"]))
+    alerts = (strikes.filter(has_alert_id).groupBy(*akey)
               .agg(F.min("date").alias("alert_start")))
-    x = x.join(alerts, on=["airport", "airport_alert_id"], how="left")
+    x = x.join(alerts, on=akey, how="left")
     dur = F.least(seconds_between(F.col(TS), F.unix_micros("alert_start")), F.lit(ALERT_CAP))
     dur = F.when(F.col("airport_alert_id").isNotNull(), dur)
     if options.serving:
