@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fulgur.operators.scalars import with_one_row
 from fulgur.operators.sequence import BUCKET, HALO, KEY, TS, Sequence, bucket_carry, expand, join_carry
 
 
@@ -31,8 +32,7 @@ def time_folds(df: DataFrame, k: int = 5, **kw) -> DataFrame:
     hold ``n div k`` rows each and fold k the rest. Adds ``fold`` (int)."""
     x = global_row_number(df, **kw)
     total = df.agg(F.count(F.lit(1)).alias("_n"))
-    # a one-row table of the total count, joined to every row
-    x = x.crossJoin(F.broadcast(total))
+    x = with_one_row(x, total)
     size = F.floor(F.col("_n") / F.lit(k))
     fold = F.when(size == 0, F.lit(k)).otherwise(
         F.least(F.floor(F.col("_rn") / size) + 1, F.lit(k)))

@@ -11,6 +11,7 @@ from fulgur.operators.features import (
     FAMILIES, ID_COLUMNS, MODEL_FEATURES, TARGET_COLUMNS, FeatureOptions, strike_features,
 )
 from fulgur.operators.ranking import seeded_rank
+from fulgur.operators.scalars import with_one_row
 from fulgur.schema import STRIKE_COLUMNS
 from fulgur.session import work_path
 from fulgur.sources.strikes import load_clean_strikes, read_strike_table, write_strike_table
@@ -107,7 +108,7 @@ def one_hot_vocabulary(df: DataFrame) -> DataFrame:
     sites = train.select(F.lit("airport").alias("column"), F.trim("airport").alias("value"))
     vocab = seasons.unionByName(sites).distinct()
     first_site = sites.agg(F.min("value").alias("_first"))
-    vocab = vocab.crossJoin(first_site)  # one-row table of the baseline site
+    vocab = with_one_row(vocab, first_site)
     return vocab.filter(~(((F.col("column") == "season") & (F.col("value") == SUMMER))
                           | ((F.col("column") == "airport") & (F.col("value") == F.col("_first")))))\
         .drop("_first")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fulgur.operators.fixed_hold import cg_within
+from fulgur.operators.scalars import with_one_row
 from fulgur.operators.scorecard import safe_ratio
 from fulgur.schema import STRIKE_COLUMNS
 from fulgur.sources.strikes import load_clean_strikes
@@ -278,8 +279,7 @@ def distance_histogram(spark: SparkSession, data_dir: str, bins: int = 30) -> Da
     s = load_clean_strikes(spark, data_dir)
     bounds = s.agg(F.min("dist").alias("_lo"), F.max("dist").alias("_hi"))
     width = (F.col("_hi") - F.col("_lo")) / F.lit(float(bins))
-    # the bounds are one row
-    x = s.select("dist", "icloud").crossJoin(F.broadcast(bounds))
+    x = with_one_row(s.select("dist", "icloud"), bounds)
     b = F.when(width == 0, F.lit(1)).otherwise(
         F.least(F.floor((F.col("dist") - F.col("_lo")) / width) + 1, F.lit(bins)))
     x = x.select(F.when(F.col("icloud"), F.lit("IC")).otherwise(F.lit("CG")).alias("kind"),
