@@ -1,4 +1,4 @@
-"""Jobs that judge the published horizon scores against realised outcomes."""
+"""Jobs that assess the published horizon scores against realised outcomes."""
 
 from __future__ import annotations
 

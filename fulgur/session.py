@@ -43,12 +43,19 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the checkpoint folder, setting a local one only when none is set."""
+    """Return the checkpoint folder named by ``spark.checkpoint.dir``.
+
+    Only a local-mode session without the setting gets a fresh local folder;
+    on a cluster the setting must name a shared folder, since a folder on one
+    machine is invisible to the others and lost with them.
+    """
     current = spark.conf.get("spark.checkpoint.dir", None)
     jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
     if jdir.isDefined():
         return jdir.get()
     if not current:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         current = tempfile.mkdtemp(prefix="fulgur-ckpt-")
         spark.conf.set("spark.checkpoint.dir", current)
     spark.sparkContext.setCheckpointDir(current)
