@@ -68,8 +68,24 @@ def clean_strikes(raw: DataFrame) -> DataFrame:
                       for c in STRIKE_COLUMNS]))
 
 
+# Session setting naming a clean strike table written by ``write_strike_table``
+# (for example by the clean-strikes job) that jobs read instead of cleaning
+# the feed again.
+CLEAN_TABLE_SETTING = "fulgur.strikes.cleanTable"
+
+
 def load_clean_strikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the delivered ``strikes`` table of a data folder and clean it."""
+    """The clean strike set of a data folder.
+
+    When the session names a written clean table (``CLEAN_TABLE_SETTING``),
+    that table is read: its scan keeps only the columns and year folders a
+    job needs, and no job shuffles the feed again. The table must have been
+    written from the same feed. Otherwise the delivered ``strikes`` table is
+    read and cleaned.
+    """
+    table = spark.conf.get(CLEAN_TABLE_SETTING, None)
+    if table:
+        return read_strike_table(spark, table)
     return clean_strikes(read_table(spark, data_dir, "strikes"))
 
 

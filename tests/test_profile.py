@@ -43,3 +43,24 @@ def test_latest_strikes_are_latest(spark, sf001):
     assert got.groupby("airport").pos.max().max() <= 10
     first = got[got.pos == 1].set_index("airport").date
     assert (got.groupby("airport").date.max() == first.reindex(got.groupby("airport").date.max().index)).all()
+
+
+def test_jobs_read_a_written_clean_table(spark, sf001, duck):
+    import tempfile
+
+    from fulgur.plans.preparation import clean_strikes
+    from fulgur.sources.strikes import CLEAN_TABLE_SETTING
+
+    path = tempfile.mkdtemp(prefix="fulgur-clean-") + "/strikes"
+    clean_strikes(spark, sf001, out_path=path)
+    spark.conf.set(CLEAN_TABLE_SETTING, path)
+    try:
+        job = profile.strike_counts_by_hour(spark, sf001)
+        plan = job._jdf.queryExecution().executedPlan().toString()
+        got = job.toPandas()
+    finally:
+        spark.conf.unset(CLEAN_TABLE_SETTING)
+    want = duck.execute(profile.profile_sql()["strike_counts_by_hour"]).df()
+    assert_same_rows(got, want, list(want.columns), KEYS["strike_counts_by_hour"])
+    # the scan of the written table keeps only the columns the job uses
+    assert "amplitude" not in plan.split("ReadSchema:")[1].split("\n")[0]
