@@ -119,17 +119,32 @@ def write_scored_csv(df: DataFrame, path: str) -> None:
 
 
 # The clean strike set written in DuckDB SQL over a ``strikes`` view, as an
-# independent statement of the cleaning rules for tests.
+# independent statement of the cleaning rules for tests. NaN becomes null
+# first; among distinct rows sharing a key the largest lightning_airport_id
+# wins, and remaining ties go to the largest row in column order (nulls
+# lowest), as ``clean_strikes`` decides them.
 CLEAN_STRIKES_SQL = """
-SELECT lightning_id, lightning_airport_id,
-       CAST(CASE WHEN isnan(airport_alert_id) THEN NULL ELSE airport_alert_id END AS BIGINT)
-           AS airport_alert_id,
-       make_timestamp(epoch_us(date)) AS date, lon, lat, airport, dist, azimuth,
-       CASE WHEN isnan(amplitude) THEN NULL ELSE amplitude END AS amplitude,
-       CASE WHEN isnan(maxis) THEN NULL ELSE maxis END AS maxis,
-       icloud, is_last_lightning_cloud_ground
-FROM (SELECT *, row_number() OVER (PARTITION BY airport, lightning_id
-                                   ORDER BY lightning_airport_id DESC, date DESC) AS rn
-      FROM strikes) AS s
+SELECT lightning_id, lightning_airport_id, airport_alert_id, date, lon, lat, airport, dist,
+       azimuth, amplitude, maxis, icloud, is_last_lightning_cloud_ground
+FROM (SELECT *, row_number() OVER (
+             PARTITION BY airport, lightning_id
+             ORDER BY lightning_airport_id DESC NULLS LAST, airport_alert_id DESC NULLS LAST,
+                      date DESC NULLS LAST, lon DESC NULLS LAST, lat DESC NULLS LAST,
+                      dist DESC NULLS LAST, azimuth DESC NULLS LAST, amplitude DESC NULLS LAST,
+                      maxis DESC NULLS LAST, icloud DESC NULLS LAST,
+                      is_last_lightning_cloud_ground DESC NULLS LAST) AS rn
+      FROM (SELECT lightning_id, lightning_airport_id,
+                   CAST(CASE WHEN isnan(airport_alert_id) THEN NULL ELSE airport_alert_id END
+                        AS BIGINT) AS airport_alert_id,
+                   make_timestamp(epoch_us(date)) AS date,
+                   CASE WHEN isnan(lon) THEN NULL ELSE lon END AS lon,
+                   CASE WHEN isnan(lat) THEN NULL ELSE lat END AS lat,
+                   airport,
+                   CASE WHEN isnan(dist) THEN NULL ELSE dist END AS dist,
+                   CASE WHEN isnan(azimuth) THEN NULL ELSE azimuth END AS azimuth,
+                   CASE WHEN isnan(amplitude) THEN NULL ELSE amplitude END AS amplitude,
+                   CASE WHEN isnan(maxis) THEN NULL ELSE maxis END AS maxis,
+                   icloud, is_last_lightning_cloud_ground
+            FROM strikes) AS t) AS s
 WHERE rn = 1
 """
