@@ -39,6 +39,15 @@ def fixed_hold_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return fixed_hold_intervals_of(load_clean_strikes(spark, data_dir))
 
 
+def fixed_hold_false_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fixed-rule alerts that caught nothing: merged intervals raised by one
+    ground strike within 20 km that no other followed within the hold. These
+    are the false alerts the scorecard counts, listed for review."""
+    iv = fixed_hold_intervals_of(load_clean_strikes(spark, data_dir))
+    return iv.filter(F.col("n_cg20") == 1).select("airport", "alert_start", "alert_end",
+                                                  "minutes")
+
+
 # Fixed-rule alerts stated as islands of CG20 rows (DuckDB SQL over a
 # ``strikes`` view): an island starts at a CG20 more than 1800 s after the
 # previous CG20 of its site and ends 1800 s after its last one.
@@ -75,6 +84,13 @@ SELECT airport, make_timestamp(s) AS alert_start, make_timestamp(e) AS alert_end
 FROM iv
 """
 
+FIXED_HOLD_FALSE_ALERTS_SQL = """
+WITH iv AS ({islands})
+SELECT airport, make_timestamp(s) AS alert_start, make_timestamp(e) AS alert_end,
+       round_even((e - s) / 60000000.0, 1) AS minutes
+FROM iv WHERE n = 1
+"""
+
 
 def fixed_rule_sql() -> dict:
     from fulgur.sources.strikes import CLEAN_STRIKES_SQL
@@ -82,4 +98,5 @@ def fixed_rule_sql() -> dict:
     return {
         "fixed_hold_scorecard": FIXED_HOLD_SCORECARD_SQL.format(islands=islands),
         "fixed_hold_intervals": FIXED_HOLD_INTERVALS_SQL.format(islands=islands),
+        "fixed_hold_false_alerts": FIXED_HOLD_FALSE_ALERTS_SQL.format(islands=islands),
     }

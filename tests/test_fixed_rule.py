@@ -56,3 +56,14 @@ def test_partition_count_does_not_change_result(spark, sf001):
     b = fixed_rule.fixed_hold_scorecard_of(
         load_clean_strikes(spark, sf001).repartition(13, F.rand(7))).toPandas()
     assert_same_rows(a, b, list(a.columns), ["airport"])
+
+
+def test_false_alerts_match_sql_and_scorecard(spark, sf001):
+    got = fixed_rule.fixed_hold_false_alerts(spark, sf001).toPandas()
+    want = duck_views(sf001).execute(fixed_rule.fixed_rule_sql()["fixed_hold_false_alerts"]).df()
+    cols = ["airport", "alert_start", "alert_end", "minutes"]
+    assert_same_rows(got, want[cols], cols, ["airport", "alert_start"])
+    card = fixed_rule.fixed_hold_scorecard(spark, sf001).toPandas().set_index("airport")
+    per_site = got.groupby("airport").size()
+    for airport, row in card.iterrows():
+        assert per_site.get(airport, 0) == row["false_alerts"]
