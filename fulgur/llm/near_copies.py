@@ -8,14 +8,16 @@ hash per element. Two sets agree in a coordinate with a probability equal to the
 weighted Jaccard similarity.
 
 Texts that agree in a band of coordinates are candidates. They are compared by
-their whole shingle sets, first each with one leader of its band, then only where
-texts of different classes are left, so large groups never turn into all pairs.
+their whole shingle sets: each with leaders of its bands, then only those of different
+classes that neither a leader nor their whole signatures rule out.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
+from operator import and_
 
 import numpy as np
 import pyarrow as pa
@@ -27,11 +29,15 @@ from fulgur.llm.tables import read, whole_text
 from fulgur.llm.words import mix, pieces, utf8, words_of
 from fulgur.session import materialize
 
-SHINGLE, SIMILARITY = 5, 0.8
+SHINGLE = 5
+#: Similar texts differ by this much at most; the little more takes up rounding.
+NEAR = 0.2 + 1e-9
 #: Texts with a similarity of 0.8 share one of 20 bands of 6 coordinates in 998 of 1,000 cases, those of 0.85 nearly always.
 BANDS, ROWS = 20, 6
-#: Candidates are compared pair by pair once there are at most this many for each text in question.
-PAIRS_EACH = 10
+#: Leaders of each band that rule out pairs.
+LEADERS = 2
+#: Of 120 coordinates, similar texts agree in fewer than these once in 50,000 times.
+SIGNS = 78
 
 
 def _uniform(seeds: np.ndarray) -> np.ndarray:
@@ -96,7 +102,8 @@ def shingle_sets(texts: list[bytes]) -> list[np.ndarray]:
 
 
 def sketch(docs: DataFrame) -> DataFrame:
-    """For each text: doc_id, a digest of its shingle set (``same``), its ``bands`` and its ``shingles`` (32 bits each)."""
+    """For each text: doc_id, a digest of its shingle set (``same``), its ``bands``, its ``shingles`` (32 bits each)
+    and its signature, of which one byte is kept for each coordinate (``signs``)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
@@ -108,34 +115,84 @@ def sketch(docs: DataFrame) -> DataFrame:
             with np.errstate(over="ignore"):
                 for k in range(ROWS):
                     bands = mix(bands * np.uint64(31) + darts[:, k::ROWS])
+            signs = (darts >> np.uint64(8)).astype(np.uint8)
             yield pa.RecordBatch.from_arrays([
                 batch["doc_id"], pa.array([hashlib.blake2b(x.tobytes(), digest_size=16).digest() for x in sets]),
                 pa.array(list(bands.view(np.int64)), pa.list_(pa.int64())),
-                pa.array([np.unique(x.astype("<u4")).tobytes() for x in sets])], ["doc_id", "same", "bands", "shingles"])
+                pa.array([x.tobytes() for x in signs]),
+                pa.array([np.unique(x.astype("<u4")).tobytes() for x in sets])], ["doc_id", "same", "bands", "signs", "shingles"])
 
     return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).mapInArrow(
-        run, "doc_id bigint, same binary, bands array<bigint>, shingles binary")
+        run, "doc_id bigint, same binary, bands array<bigint>, signs binary, shingles binary")
 
 
-def similar(pairs: DataFrame, sets: DataFrame, least: float = SIMILARITY) -> DataFrame:
-    """The ``pairs`` (a, b) whose shingle sets have a Jaccard similarity of at least ``least``."""
+def _with_sets(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
+    """Adds ``x`` and ``y``: a column of ``sets`` for both texts of each pair (a, b)."""
+    return (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col(column).alias("x")), "a")
+            .join(sets.select(F.col("doc_id").alias("b"), F.col(column).alias("y")), "b").select("a", "b", "x", "y"))
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Adds to ``pairs`` (a, b) by how much their shingle sets differ (``far``): one minus their Jaccard similarity."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
+            far = []
             for x, y in zip(batch["x"], batch["y"]):
-                x, y = (np.frombuffer(v.as_py(), "<u4") for v in (x, y))
-                if min(len(x), len(y)) < least * max(len(x), len(y)):
-                    keep.append(False)
-                    continue
-                both = np.sort(np.concatenate([x, y]))
+                both = np.sort(np.concatenate([np.frombuffer(v.as_py(), "<u4") for v in (x, y)]))
                 shared = int((both[1:] == both[:-1]).sum())
-                keep.append(shared >= least * (len(both) - shared) - 1e-9)
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+                far.append(1 - shared / (len(both) - shared))
+            yield batch.select(["a", "b"]).append_column("far", pa.array(far, pa.float64()))
+
+    return _with_sets(pairs, sets, "shingles").mapInArrow(run, "a bigint, b bigint, far double")
+
+
+def likely(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The ``pairs`` (a, b) whose signatures agree in at least SIGNS coordinates."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, y = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint8).reshape(-1, BANDS * ROWS) for c in ("x", "y"))
+            yield batch.select(["a", "b"]).filter(pa.array((x == y).sum(axis=1) >= SIGNS))
+
+    return _with_sets(pairs, sets, "signs").mapInArrow(run, "a bigint, b bigint")
+
+
+def _mixed(members: DataFrame, links: DataFrame) -> DataFrame:
+    """``members`` of the bands that hold texts of several classes, with their ``class``."""
+    labels = connected(links).withColumnRenamed("node", "doc_id")
+    known = members.drop("class").join(labels, "doc_id", "left").withColumn("class", F.coalesce("class", "doc_id"))
+    several = known.groupBy("band").agg(F.min("class").alias("p"), F.max("class").alias("q")).filter("p < q").select("band")
+    return materialize(known.join(several, "band", "left_semi"))
 
-    return (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a")
-            .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b")
-            .select("a", "b", "x", "y").mapInArrow(compare, "a bigint, b bigint"))
+
+def _links(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between similar texts of the same band, enough to join each class.
+
+    Texts meet one leader of their band, then all leaders of bands that hold several
+    classes. How much two sets differ is a metric: texts that differ from a leader by
+    amounts more than NEAR apart differ from each other by more than NEAR. The pairs that
+    no leader rules out are held against each other by their signatures, and by their
+    whole sets where these agree.
+    """
+    first = members.filter("doc_id > least").groupBy(F.col("doc_id").alias("b")).agg(F.min("least").alias("a"))
+    links = materialize(compared(first, sets).filter(F.col("far") <= NEAR).drop("far"))
+    rows = _mixed(members, links)
+    for k in range(LEADERS):  # the smallest doc_id, then always the text farthest from the leader before
+        best = F.max_by("doc_id", F.struct(f"far{k - 1}", "doc_id")) if k else F.min("doc_id")
+        rows = rows.join(rows.groupBy("band").agg(best.alias("leader")), "band")
+        far = materialize(compared(rows.select(F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct(), sets))
+        links = links.unionByName(far.filter((F.col("far") <= NEAR) & (F.col("a") != F.col("b"))).drop("far"))
+        far = far.select(F.col("a").alias("leader"), F.col("b").alias("doc_id"), F.col("far").alias(f"far{k}"))
+        rows = _mixed(rows.join(far, ["leader", "doc_id"]).drop("leader"), links)
+    # Cells as wide as NEAR: texts that may be similar lie in the same cell or in neighbouring ones.
+    cell, steps = F.floor(F.col("far0") / NEAR), range(LEADERS)
+    other = rows.select("band", F.explode(F.array(cell - 1, cell, cell + 1)).alias("cell"), F.col("doc_id").alias("b"),
+                        F.col("class").alias("other"), *(F.col(f"far{k}").alias(f"off{k}") for k in steps))
+    near = reduce(and_, (F.abs(F.col(f"far{k}") - F.col(f"off{k}")) <= NEAR for k in steps))
+    left = rows.withColumn("cell", cell).join(other, ["band", "cell"]).filter((F.col("class") < F.col("other")) & near)
+    left = likely(left.select(F.col("doc_id").alias("a"), "b").distinct(), sets)
+    return links.unionByName(compared(left, sets).filter(F.col("far") <= NEAR).drop("far"))
 
 
 def near_copy_classes(docs: DataFrame) -> DataFrame:
@@ -155,36 +212,9 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
         "doc_id", F.explode("bands").alias("band"))
     shared = bands.groupBy("band").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).filter("least < most")
     members = materialize(bands.join(shared, "band").select("band", "doc_id", "least"))
-    sets = materialize(sketches.select("doc_id", "shingles").join(members.select("doc_id").distinct(), "doc_id", "left_semi"))
-
-    # First each text meets the smallest leader of its bands.
-    pairs = members.filter("doc_id > least").groupBy(F.col("doc_id").alias("b")).agg(F.min("least").alias("a"))
-    links = materialize(similar(pairs, sets))
-    turn = 0
-    while True:
-        labels = connected(links)
-        open_ = members.select("band", "doc_id").join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
-            "class", F.coalesce("class", "doc_id"))
-        mixed = open_.groupBy("band").agg(F.min("class").alias("p"), F.max("class").alias("q")).filter("p < q").select("band")
-        open_ = materialize(open_.join(mixed, "band", "left_semi"))
-        by_class = open_.groupBy("band", "class").agg(F.count("*").alias("n"))
-        left = by_class.groupBy("band").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("own")).agg(
-            F.sum((F.col("n") * F.col("n") - F.col("own")) / 2), F.sum("n")).first()
-        if not left[0]:
-            break
-        turn += 1
-        if last := left[0] <= PAIRS_EACH * left[1] or turn > 8:
-            other = open_.select("band", F.col("doc_id").alias("b"), F.col("class").alias("other"))
-            pairs = open_.withColumnRenamed("doc_id", "a").join(other, "band").filter("class < other").select("a", "b")
-        else:  # another leader for each band
-            leader = F.min_by(F.struct("doc_id", "class"), F.xxhash64("doc_id", F.lit(turn))).alias("x")
-            pairs = open_.join(open_.groupBy("band").agg(leader), "band").filter("class != x.class").select(
-                F.col("x.doc_id").alias("a"), F.col("doc_id").alias("b"))
-        found = similar(pairs.distinct(), sets)
-        links = materialize(links.unionByName(found))
-        if last:
-            labels = connected(links)
-            break
+    sets = materialize(sketches.select("doc_id", "signs", "shingles").join(members.select("doc_id").distinct(), "doc_id", "left_semi"))
+
+    labels = connected(_links(members, sets))
     named = texts.join(labels, "node", "left").select("same", F.coalesce("class", "node").alias("class_id"))
     rows = sketches.select("doc_id", "same").join(named, "same").select("doc_id", "class_id")
     # Rows that share a doc_id but not a text would else keep a class each.
