@@ -10,6 +10,8 @@ tell where.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,8 +22,13 @@ LEAF = r"[ \t]*+(?:[^ \t\n]++[ \t]*+){1,8}+\n?+|[ \t]*+\n|[ \t]++"
 SECTION = 16
 #: Hexadecimal digits that a fingerprint keeps of the digests of paragraphs and sections.
 LEAF_DIGITS, SECTION_DIGITS = 8, 16
-#: Rows that one window task orders, about.
-RANGE_ROWS = 50_000
+#: Rows in each range of doc_id, about, until there are RANGES; then the ranges grow.
+RANGE_ROWS, RANGES = 2_000, 1_000
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
 
 def fingerprint(text: Column) -> Column:
@@ -30,15 +37,15 @@ def fingerprint(text: Column) -> Column:
     Equal texts have equal fingerprints. Null gives null; an empty text has no paragraph.
     """
     leaves = F.transform(F.regexp_extract_all(text, F.lit(LEAF), F.lit(0)), F.md5)
-    return F.transform(F.array(leaves), _listed)[0]
+    return _once(leaves, _listed)
 
 
 def _listed(leaves: Column) -> Column:
     starts = F.when(F.size(leaves) > 0, F.sequence(F.lit(1), F.size(leaves), F.lit(SECTION))).otherwise(F.array().cast("array<int>"))
     sections = F.transform(starts, lambda at: F.md5(F.array_join(F.slice(leaves, at, SECTION), "")))
     short = lambda digests, n: F.array_join(F.transform(digests, lambda x: F.substring(x, 1, n)), "")
-    return F.transform(F.array(sections), lambda s: F.concat_ws(
-        ":", F.sha2(F.array_join(s, ""), 256), short(s, SECTION_DIGITS), short(leaves, LEAF_DIGITS)))[0]
+    return _once(sections, lambda s: F.concat_ws(
+        ":", F.sha2(F.array_join(s, ""), 256), short(s, SECTION_DIGITS), short(leaves, LEAF_DIGITS)))
 
 
 def _digests(print_: Column, part: int, digits: int) -> Column:
@@ -51,9 +58,9 @@ def likeness(left: Column, right: Column) -> Column:
     Equal roots give 1, without a look at the paragraphs. Paragraphs that a text repeats count once.
     """
     a, b = (F.array_distinct(_digests(x, 3, LEAF_DIGITS)) for x in (left, right))
-    most = F.greatest(F.size(a), F.size(b))
-    return F.when(F.split_part(left, F.lit(":"), F.lit(1)) == F.split_part(right, F.lit(":"), F.lit(1)), F.lit(1.0)).otherwise(
-        F.when(most == 0, 0.0).otherwise(F.size(F.array_intersect(a, b)) / most))
+    share = _once(F.struct(a.alias("a"), b.alias("b")), lambda x: F.when(
+        F.size(x.a) + F.size(x.b) == 0, 0.0).otherwise(F.size(F.array_intersect(x.a, x.b)) / F.greatest(F.size(x.a), F.size(x.b))))
+    return F.when(F.split_part(left, F.lit(":"), F.lit(1)) == F.split_part(right, F.lit(":"), F.lit(1)), F.lit(1.0)).otherwise(share)
 
 
 def edited_paragraphs(left: Column, right: Column) -> Column:
@@ -61,13 +68,17 @@ def edited_paragraphs(left: Column, right: Column) -> Column:
 
     Only paragraphs of differing sections are compared. Equal roots give an empty array.
     """
-    ours, theirs = (_digests(x, 2, SECTION_DIGITS) for x in (left, right))
-    leaves, others = (_digests(x, 3, LEAF_DIGITS) for x in (left, right))
     numbers = lambda x: F.when(F.size(x) > 0, F.sequence(F.lit(0), F.size(x) - 1)).otherwise(F.array().cast("array<int>"))
-    sections = F.filter(numbers(ours), lambda k: ~F.get(ours, k).eqNullSafe(F.get(theirs, k)))
-    inside = F.flatten(F.transform(sections, lambda k: F.sequence(
-        k * SECTION, F.least((k + 1) * SECTION, F.size(leaves)) - 1)))
-    return F.filter(inside, lambda k: ~F.get(leaves, k).eqNullSafe(F.get(others, k)))
+
+    def differing(x: Column) -> Column:
+        sections = F.filter(numbers(x.ours), lambda k: ~F.get(x.ours, k).eqNullSafe(F.get(x.theirs, k)))
+        inside = F.flatten(F.transform(sections, lambda k: F.sequence(
+            k * SECTION, F.least((k + 1) * SECTION, F.size(x.leaves)) - 1)))
+        return F.filter(inside, lambda k: ~F.get(x.leaves, k).eqNullSafe(F.get(x.others, k)))
+
+    parts = zip(("ours", "theirs", "leaves", "others"), ((left, 2), (right, 2), (left, 3), (right, 3)))
+    return _once(F.struct(*(_digests(x, part, LEAF_DIGITS if part == 3 else SECTION_DIGITS).alias(name) for name, (x, part) in parts)),
+                 differing)
 
 
 def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
@@ -77,7 +88,7 @@ def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     them. Rows without a doc_id get null.
     """
     known, value = docs.filter("doc_id is not null"), F.struct(*columns)
-    count = max(known.count() // RANGE_ROWS, 1)
+    count = min(known.count() // RANGE_ROWS + 1, RANGES)
     if count > 1:
         cuts = sorted(set(known.stat.approxQuantile("doc_id", [k / count for k in range(1, count)], 0.1 / count)))
     else:
