@@ -29,8 +29,8 @@ from fulgur.llm.words import pieces
 
 #: Segmentations returned for each text.
 BEST = 3
-#: Words whose best segmentation a worker remembers, in about 200 MB.
-CACHE_WORDS = 600_000
+#: Words whose best segmentation a worker remembers, in about 300 MB.
+CACHE_WORDS = 900_000
 SPACE = "▁"
 #: Multiplier of the hash over a piece's characters.
 STEP = 0x100000001B3
