@@ -298,8 +298,10 @@ def strike_features(strikes: DataFrame, sites: DataFrame | None = None,
     # recorded-alert start: one keyed aggregation joined back on the alert key
     akey = list(dict.fromkeys([*options.group, "airport", "airport_alert_id"]))
     alerts = (strikes.filter(has_alert_id).groupBy(*akey)
-              .agg(F.min("date").alias("alert_start")))
-    x = x.join(alerts, on=akey, how="left")
+              .agg(F.min("date").alias("alert_start")).withColumn("_spread", F.lit(0)))
+    # most strikes have no alert id; spreading them keeps a site's share of them out of one task
+    spread = F.when(F.col("airport_alert_id").isNull(), F.pmod(F.col(TS), F.lit(997))).otherwise(0).cast("int")
+    x = x.withColumn("_spread", spread).join(alerts, on=[*akey, "_spread"], how="left").drop("_spread")
     dur = F.least(seconds_between(F.col(TS), F.unix_micros("alert_start")), F.lit(ALERT_CAP))
     dur = F.when(F.col("airport_alert_id").isNotNull(), dur)
     if options.serving:

@@ -18,8 +18,10 @@ all rows. Instead rows are cut into (site, time bucket) partitions:
 Order within a site is ``(date, lightning_id)``. Trailing frames follow the
 rule of a time-based rolling window that stops at the current row: of several
 strikes with one timestamp, earlier ones do not see later ones. This is
-expressed with one long sort key, ``micros * TIE_SLOTS + tie``, where ``tie``
-is the position of the row among rows sharing its timestamp.
+expressed with one long sort key, ``micros * slots + tie``, where ``micros``
+counts from the start of the partition and ``tie`` is the position of the row
+among rows sharing its timestamp. A partition of six hours has room for over a
+hundred million rows at one instant.
 """
 
 from __future__ import annotations
@@ -29,10 +31,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Sort-key slots per microsecond. Half of them may hold tied rows; the other
-# half keeps the frame bound strictly between two timestamps.
-TIE_SLOTS = 2048
-MAX_TIES = TIE_SLOTS // 2
 MICROS = 1_000_000
 
 TS = "_ts"          # event time in microseconds
@@ -52,6 +50,13 @@ class Sequence:
     tie_col: str = "lightning_id"
     extra_order: tuple = field(default_factory=tuple)
 
+    @property
+    def slots(self) -> int:
+        """Sort-key slots per microsecond, as many as a long has room for. Half of them may hold
+        tied rows; the other half keeps a frame bound strictly between two timestamps."""
+        span = (self.bucket_seconds + self.halo_seconds + 1) * MICROS
+        return 1 << (62 - int(span).bit_length())
+
     @property
     def parts(self) -> list:
         return list(self.group) + [BUCKET]
@@ -77,7 +82,7 @@ class Sequence:
 
     def trailing(self, seconds: float):
         """Rows with time in (t - seconds, t] that are not after this row."""
-        span = int(seconds * MICROS) * TIE_SLOTS - TIE_SLOTS // 2
+        span = int(seconds * MICROS) * self.slots - self.slots // 2
         return self.window().rangeBetween(-span, 0)
 
 
@@ -101,13 +106,8 @@ def expand(df: DataFrame, seq: Sequence) -> DataFrame:
     w_full = Window.partitionBy(*seq.parts).orderBy(TS, seq.tie_col, *seq.extra_order)
     w_time = Window.partitionBy(*seq.parts).orderBy(TS)
     tie = F.row_number().over(w_full) - F.rank().over(w_time)
-    out = out.withColumn("_tie", tie)
-    out = out.withColumn(
-        KEY,
-        F.when(F.col("_tie") >= MAX_TIES,
-               F.raise_error(F.lit(f"more than {MAX_TIES} rows share one timestamp")))
-        .otherwise(F.col(TS) * TIE_SLOTS + F.col("_tie")))
-    return out.drop("_tie")
+    since = F.col(TS) - (F.col(BUCKET) * bucket_us - int(halo_us))
+    return out.withColumn(KEY, since * F.lit(seq.slots) + tie)
 
 
 def own_rows(df: DataFrame) -> DataFrame:
