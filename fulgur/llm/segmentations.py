@@ -82,9 +82,12 @@ class Lattice:
         """The ``n`` best segmentations: score and the places where their pieces begin."""
         ahead, out = self.forward(word), []
         heap = [(-ahead[-1], 0, len(word), 0.0, None)]
-        count = 0
+        count, visits = 0, [0] * (len(word) + 1)
         while heap and len(out) < n:
             total, _, at, behind, path = heapq.heappop(heap)
+            visits[at] += 1
+            if visits[at] > n:  # n better ways from here to the end are known
+                continue
             if at == 0:
                 begins = []
                 while path:
