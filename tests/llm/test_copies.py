@@ -103,6 +103,33 @@ def test_shared_passages_are_found_and_cut(spark):
     assert shared[:-1] not in left[41].text and left[41].text.startswith(prose(41, 70)[:-1]) and left[41].n_chars == len(left[41].text)
 
 
+def test_a_passage_is_found_where_an_earlier_text_holds_a_part(spark):
+    shared = prose(902, 60).split()
+    texts = [(1, " ".join([*shared[:48], prose(1, 60)])), (2, f"{prose(2, 40)} {' '.join(shared)} {prose(3, 40)}"),
+             (3, f"{prose(4, 30)} {' '.join(shared)} {prose(5, 40)}")]
+    found = [(r.doc_id, r.other_id, r.start_word, r.end_word) for r in passages.shared_passages(documents(spark, texts)).collect()]
+    assert found == [(3, 2, 30, 90)]
+
+
+def test_every_repeat_of_fifty_words_is_found(spark):
+    """Texts cut from a few common ones at random places, so that parts have other first holders than the whole."""
+    draw, common = np.random.default_rng(8), [prose(910 + k, 120).split() for k in range(3)]
+    texts = []
+    for k in range(60):
+        begin, size = draw.integers(0, 70), draw.integers(30, 70)
+        texts.append((k, " ".join([prose(k, 25), *common[k % 3][begin:begin + size], prose(k + 500, 25)])))
+    covered = {k: set() for k, _ in texts}
+    for r in passages.shared_passages(documents(spark, texts)).collect():
+        covered[r.doc_id].update(range(r.start_word, r.end_word))
+    seen = set()
+    for k, text in texts:
+        words = [w.strip(".") for w in text.lower().split()]
+        runs = [tuple(words[at:at + 50]) for at in range(len(words) - 49)]
+        for at, run in enumerate(runs):
+            assert run not in seen or covered[k] >= set(range(at, at + 50)), (k, at)
+        seen.update(runs)
+
+
 def test_best_chain_matches_all_chains():
     draw = np.random.default_rng(5)
     for _ in range(60):
