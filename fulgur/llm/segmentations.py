@@ -1,6 +1,7 @@
 """The best segmentations of texts into pieces of a SentencePiece vocabulary.
 
-Pieces never reach over white space, so a text's lattice is a row of word lattices.
+No piece has a space after another character, so a text can be cut before each run of
+spaces, and its lattice is a row of lattices of words with the spaces before them.
 In each of them forward Viterbi scores tell the best way to every place. Walking
 back from the word's end, they are an exact estimate of what is still to come, so an
 A-star search meets the segmentations in order of their scores and visits little
@@ -16,6 +17,7 @@ from __future__ import annotations
 
 import functools
 import heapq
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,6 +38,7 @@ SPACE = "▁"
 STEP = 0x100000001B3
 #: Longer words are searched one by one instead of in bulk.
 LONG_WORD = 40
+_WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
 
 
 class Lattice:
@@ -48,7 +51,7 @@ class Lattice:
         with open(path, "rb") as file:
             model.ParseFromString(file.read())
         normal = 1
-        self.ids = {p.piece: k for k, p in enumerate(model.pieces) if p.type == normal and SPACE not in p.piece[1:]}
+        self.ids = {p.piece: k for k, p in enumerate(model.pieces) if p.type == normal and SPACE not in p.piece.lstrip(SPACE)}
         self.bytes = {int(p.piece[3:5], 16): k for k, p in enumerate(model.pieces) if p.type == 6}
         top = max(p.score for p in model.pieces if p.type == normal)
         self.scores = np.array([-np.log(top - p.score + 2) if p.type == normal else 0 for p in model.pieces])
@@ -186,8 +189,8 @@ class Lattice:
 
 
 def words_in(text: str) -> list[str]:
-    """The words of a text, each with the space before it; a text begins with one."""
-    return [SPACE + w for w in text.split(" ")]
+    """The words of a text, each with all spaces before it; a text begins with one more."""
+    return _WORD.findall(SPACE + text.replace(" ", SPACE))
 
 
 class Segmenter:
@@ -232,13 +235,16 @@ class Segmenter:
         n = self.n - 1
         close = np.argpartition(gaps, n)[:n] if len(gaps) > n else np.arange(len(gaps))
         options = [(k, self.search(words[k])) for k in sorted(close.tolist()) if gaps[k] < np.inf]
-        out = []
+        # Of equally good ways, the search may put another one first than the bulk method did.
+        first, out = {k: found[0][1] for k, found in options}, []
+        for k, best in first.items():
+            ids[k] = best
         for loss, changed in self._combine(options):
             for k, other in changed.items():
                 ids[k] = other
             out.append((float(self.scores[places].sum()) - loss, b"".join(ids)))
             for k in changed:
-                ids[k] = self.best[places[k]]
+                ids[k] = first[k]
         return out
 
     def _combine(self, options: list) -> list[tuple[float, dict[int, bytes]]]:

@@ -5,20 +5,29 @@ import hashlib
 import numpy as np
 from corpora import documents, odd_texts, prose
 from pyspark.sql import functions as F
+from sentencepiece import sentencepiece_model_pb2
 
 from fulgur.llm import fingerprints, licences, quality, segmentations, url_filter
 from fulgur.llm.tokens import tokenizer_file
 
 
-def every_segmentation(lattice, text):
+def vocabulary(path):
+    """Ids of all ordinary pieces in a vocabulary file."""
+    model = sentencepiece_model_pb2.ModelProto()
+    with open(path, "rb") as file:
+        model.ParseFromString(file.read())
+    return {p.piece: k for k, p in enumerate(model.pieces) if p.type == 1}
+
+
+def every_segmentation(lattice, known, text):
     word, found = segmentations.SPACE + text.replace(" ", segmentations.SPACE), []
 
     def walk(at, score):
         if at == len(word):
             found.append(score)
-        ends = [e for e in range(at + 1, len(word) + 1) if word[at:e] in lattice.ids]
+        ends = [e for e in range(at + 1, len(word) + 1) if word[at:e] in known]
         for end in ends:
-            walk(end, score + lattice.scores[lattice.ids[word[at:end]]])
+            walk(end, score + lattice.scores[known[word[at:end]]])
         if at < len(word) and at + 1 not in ends:
             walk(at + 1, score + lattice.odd)
 
@@ -28,15 +37,24 @@ def every_segmentation(lattice, text):
 
 def test_best_segmentations_match_all_segmentations(spark):
     path, draw = tokenizer_file("piece_bpe_32k.model"), np.random.default_rng(4)
-    texts = ["", " ", "a", "the nation", "é中☃ x"] + ["".join(draw.choice(list("thean  ion☃\n"), 9)) for _ in range(40)]
-    lattice = segmentations.Lattice(path)
+    texts = ["", " ", "a", "the nation", "é中☃ x", "a    the", "     if x:\n        y  ", " " * 12] + ["".join(draw.choice(list("thean  ion☃\n"), 9)) for _ in range(40)]
+    lattice, known = segmentations.Lattice(path), vocabulary(path)
     rows = segmentations.decoded(segmentations.best_segmentations(documents(spark, texts), path, 4), path).toPandas()
     for k, text in enumerate(texts):
         own = rows[rows.doc_id == k].sort_values("rank")
-        assert np.allclose(own.score, every_segmentation(lattice, text)[:4])
+        assert np.allclose(own.score, every_segmentation(lattice, known, text)[:4])
         assert set(own.text) == {text} and own.ids.nunique() == len(own)
 
 
+def test_runs_of_spaces_take_few_pieces(spark):
+    path = tokenizer_file("piece_bpe_32k.model")
+    docs = documents(spark, ["x" + " " * 15 + "\n", "a" + " " * 100 + "b"])
+    rows = segmentations.decoded(segmentations.best_segmentations(docs, path), path).toPandas()
+    # ▁x, 14 + 1 spaces or the like, and the line break; ▁a, six times 16 and 3 spaces, and ▁b.
+    assert (rows[rows["rank"] == 0].set_index("doc_id").ids.str.len() // 2).to_dict() == {0: 4, 1: 9}
+    assert (rows.groupby("doc_id").ids.nunique() == 3).all() and set(rows.text) == {"x" + " " * 15 + "\n", "a" + " " * 100 + "b"}
+
+
 def test_segmentations_of_odd_texts_decode_to_them(spark):
     path = tokenizer_file("piece_bpe_32k.model")
     docs = documents(spark, odd_texts())
