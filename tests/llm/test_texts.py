@@ -111,6 +111,24 @@ def test_licences_are_found_and_named(spark):
     assert {(r.doc_id, r.paragraph, r.family) for r in rows} == {(100, 2, "MIT"), (101, 0, "CC-BY-NC"), (102, 0, "GPL")}
 
 
+def test_wrapped_licences_are_found_whole(spark):
+    mit = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:"""
+    bsd = """# Redistribution and use in source and binary forms, with or without
+# modification, are permitted provided that the following conditions are
+# met:"""
+    texts = [(k, prose(k, 100)) for k in range(60)]
+    texts += [(100, f"{prose(100, 40)}\n\n{mit}\n\n{prose(101, 20)}"), (101, f"#!/bin/sh\n#\n{bsd}\n#\n{prose(102, 40)}"),
+              (102, f"{prose(103, 60)}\n{mit}\n{prose(104, 60)}")]
+    rows = licences.licence_notices(documents(spark, texts)).collect()
+    assert sorted((r.doc_id, r.paragraph, r.family) for r in rows) == [(100, 3, "MIT"), (101, 2, "BSD"), (102, 0, "MIT")]
+    assert {r.text for r in rows if r.doc_id == 101} == {bsd.replace("# ", "").replace("\n", " ")}
+
+
 def test_addresses_are_judged_by_rule_or_model(spark):
     fixed = [(None, "", "", None), ("no scheme", "", "", None), ("http://Example.COM/en/1?x#y", "example.com", "/en/1", "example.com/en/"),
              ("https://a.www.example.com/en/2", "a.www.example.com", "/en/2", "www.example.com/en/"), ("http://x.com", "x.com", "", None),
