@@ -23,15 +23,17 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fulgur.llm.tables import read, running_base, whole_text
 from fulgur.llm.tokens import encoder, tokenizer_file
 from fulgur.session import materialize
 
-#: Sources under this share of the ids wait in one common queue.
+#: Sources under this share of the ids wait in one common queue, in which their documents alternate.
 LEAST_SHARE = 1 / 64
+#: Ids of the common queue that one task puts in order, about.
+ORDERED_IDS = 4_000_000
 #: Most rows of queue positions that are broadcast; beyond, they are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
 
@@ -108,6 +110,23 @@ def tokenised(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     return rows.mapInArrow(encode, "doc_id bigint, source string, part int, part_start bigint, doc_tokens bigint, ids binary")
 
 
+def alternating(rows: DataFrame, total: int) -> DataFrame:
+    """Adds ``begin``, the place in a queue of ``total`` ids in which every source is spread evenly from end to end.
+
+    ``rows`` has the place of each document among its source's ids (``begin``) and their number (``source_ids``).
+    """
+    # A draw for each source keeps those with few documents from meeting at the same places.
+    draw = F.pmod(F.xxhash64("source"), F.lit(1 << 20)) / (1 << 20)
+    shares = total // ORDERED_IDS + 1
+    rows = rows.withColumn("spread", (F.col("begin") + F.col("doc_tokens") * draw) / F.col("source_ids"))
+    rows = rows.withColumn("share", F.floor(F.col("spread") * shares)).drop("source_ids")
+    bases = running_base(rows.groupBy("share").agg(F.sum("doc_tokens").alias("n")), "n", ["share"]).drop("n")
+    before = Window.partitionBy("share").orderBy("spread", "source", "begin").rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("before", F.coalesce(F.sum("doc_tokens").over(before), F.lit(0)))
+    return rows.join(F.broadcast(bases), "share").withColumn("begin", F.col("base") + F.col("before")).drop(
+        "share", "spread", "before", "base")
+
+
 def pack(docs: DataFrame, tokenizer: str, end_id: int, window: int = 4096,
          targets: dict[str, float] | None = None) -> DataFrame:
     """Packs all documents into sequences of ``window`` ids; only the last one is shorter.
@@ -117,7 +136,8 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, window: int = 4096,
     (little-endian, unsigned, 32 bits). ``targets`` gives the wanted share of each
     source, at least 1/1024 of their sum; sources that it leaves out share one queue
     with the weight of the smallest. By default a source has its own share of all ids,
-    and those under 1/64 share one queue. Null texts count as empty and give the end
+    and those under 1/64 share one queue. Sources that share a queue alternate in it by
+    whole documents, in proportion to their sizes. Null texts count as empty and give the end
     id alone; a null source is a source. Repeated rows are packed each time. An empty
     table gives no pieces. Only doc_id, text and source are read.
     """
@@ -139,7 +159,8 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, window: int = 4096,
     queue = F.lit(len(own))
     for source, k in queue_of.items():
         queue = F.when(F.col("source") == source, k).otherwise(queue)
-    parts = running_base(parts.withColumn("queue", queue), "n", ["part", "source"], ["queue"]).drop("n")
+    parts = running_base(parts.withColumn("queue", queue), "n", ["part"], ["source"]).withColumn(
+        "source_ids", F.sum("n").over(Window.partitionBy("source"))).drop("n")
     if parts.count() <= BROADCAST_ROWS:
         parts = F.broadcast(parts)
 
@@ -160,7 +181,10 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, window: int = 4096,
     names = ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "source", "ids"]
     kinds = [pa.int64()] * 6 + [pa.string(), pa.binary()]
     placed = rows.join(parts, ["source", "part"]).select(
-        "doc_id", "source", "doc_tokens", "ids", "queue", (F.col("base") + F.col("part_start")).alias("begin"))
+        "doc_id", "source", "doc_tokens", "ids", "queue", (F.col("base") + F.col("part_start")).alias("begin"), "source_ids")
+    common = F.col("queue") == len(own)
+    if rest:
+        placed = placed.filter(~common).drop("source_ids").unionByName(alternating(placed.filter(common), rest))
     return placed.mapInArrow(cut, "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, "
                                   "offset bigint, source string, ids binary")
 

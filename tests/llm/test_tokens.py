@@ -6,6 +6,7 @@ import zlib
 import numpy as np
 import pytest
 from corpora import documents, odd_texts, prose
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fulgur.llm import packing, token_store
@@ -51,6 +52,14 @@ def test_windows_keep_the_target_mixture(spark):
     assert abs(share.iloc[:10] - 1024 * 0.4).max() <= 2
 
 
+def test_small_sources_alternate(spark):
+    docs = documents(spark, [(k, prose(k, 40)) for k in range(1000)]).withColumn("source", F.concat(F.lit("s"), F.col("doc_id") % 100))
+    pieces = packing.pack(docs.coalesce(1), tokenizer_file("word_bpe_49k.json"), 2).toPandas()
+    ends = pieces.groupby("sequence_id").agg(ids=("length", "sum"), sources=("source", "nunique"))
+    whole = ends[ends.ids == 4096]
+    assert len(whole) >= 5 and whole.sources.min() >= 25 and ends.ids.sum() == pieces[pieces.start == 0].doc_tokens.sum()
+
+
 def test_stored_ids_come_back(spark, tmp_path):
     texts = [t for t in odd_texts() if t[0] not in (None, 9, 10)]
     path = str(tmp_path / "ids")
