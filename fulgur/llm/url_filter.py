@@ -36,9 +36,9 @@ RULES = [
     Rule("block", "net", "/es/"),
     Rule("block", "net", "/fr/"),
 ]
-#: Labelled addresses used for fitting, about; more are sampled by a hash of the page id.
+#: Labelled addresses of which one half fits the trees, about; more are sampled by a hash of the page id and address.
 FIT_ROWS = 100_000
-#: Labelled addresses that a host suffix or first path part needs for a share of its own. So at most FIT_ROWS / LEAST have one.
+#: Labelled addresses that a host suffix or first path part needs for a share of its own.
 LEAST = 50
 TREES, DEPTH = 20, 4
 
@@ -99,17 +99,20 @@ def judge(pages: DataFrame, rules: list[Rule] = RULES) -> DataFrame:
             F.col("blocked"))).withColumn("verdict", F.coalesce("verdict", F.lit(other)))
 
     share = min(1.0, FIT_ROWS / count)
-    known = known.filter(F.pmod("draw", F.lit(1_000_000)) < share * 1_000_000)
+    sampled = F.pmod("draw", F.lit(1_000_000)) < share * 1_000_000
     half, mean = F.pmod(F.shiftright("draw", 32), F.lit(2)), blocked / count
 
+    # All addresses of the half are counted, so that a share does not depend on the size of the table.
+    counted = {key: materialize(known.filter(half == 0).groupBy(key).agg(F.avg("label").alias(f"{key}_share"), F.count(
+        "*").alias("n")).filter(F.col("n") >= LEAST).drop("n")) for key in ("suffix", "first")}
+
     def with_shares(df: DataFrame) -> DataFrame:
-        for key in ("suffix", "first"):
-            seen = known.filter(half == 0).groupBy(key).agg(F.avg("label").alias(f"{key}_share"), F.count("*").alias("n"))
-            df = df.join(F.broadcast(seen.filter(F.col("n") >= LEAST).drop("n")), key, "left").fillna(mean, [f"{key}_share"])
+        for key, seen in counted.items():
+            df = df.join(seen, key, "left").fillna(mean, [f"{key}_share"])
         return df
 
     inputs = VectorAssembler(inputCols=INPUTS, outputCol="features", handleInvalid="keep")
-    fit = materialize(inputs.transform(with_shares(known.filter(half == 1))).select("label", "features"))
+    fit = materialize(inputs.transform(with_shares(known.filter((half == 1) & sampled))).select("label", "features"))
     trees = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=1).fit(fit)
     scored = trees.transform(inputs.transform(with_shares(rows.filter("by is null"))))
     chance = vector_to_array("probability")[1]

@@ -142,6 +142,17 @@ def test_addresses_are_judged_by_rule_or_model(spark):
     assert rows[2].verdict == "block" and rows[3].verdict == "allow"
 
 
+def test_blocked_shares_count_all_labelled_addresses(spark, monkeypatch):
+    """A path part with 200 blocked addresses among 4,000, of which only 1,000 are sampled for the trees."""
+    monkeypatch.setattr(url_filter, "FIT_ROWS", 1000)
+    rules = [url_filter.Rule("allow", "com", "/"), url_filter.Rule("block", "com", "/spam/")]
+    urls = [f"http://h.com/{'spam' if k % 20 == 0 else 'fine'}/{k:04}" for k in range(4000)]
+    urls += [f"http://h.org/{first}/{k:04}" for first in ("spam", "fine") for k in range(20)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    rows = url_filter.judge(pages, rules).filter("rule is null").collect()
+    assert len(rows) == 40 and all((r.verdict == "block") == r.path.startswith("/spam/") for r in rows)
+
+
 def test_no_rows(spark):
     none = documents(spark, [(1, "a")]).filter("doc_id > 1")
     labels = spark.createDataFrame([], "doc_id long, quality int")
