@@ -31,14 +31,14 @@ from fulgur.llm.words import pieces
 
 #: Segmentations returned for each text.
 BEST = 3
-#: Words whose best segmentation a worker remembers, in about 300 MB.
-CACHE_WORDS = 900_000
+#: Bytes in which a worker remembers the best segmentations of words, and what a word takes beside its letters and ids, about.
+CACHE_BYTES, WORD_BYTES = 100_000_000, 170
 SPACE = "▁"
 #: Multiplier of the hash over a piece's characters.
 STEP = 0x100000001B3
 #: Longer words are searched one by one instead of in bulk.
 LONG_WORD = 40
-_WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
+_WORD = re.compile(" +[^ ]*")
 
 
 class Lattice:
@@ -190,7 +190,12 @@ class Lattice:
 
 def words_in(text: str) -> list[str]:
     """The words of a text, each with all spaces before it; a text begins with one more."""
-    return _WORD.findall(SPACE + text.replace(" ", SPACE))
+    return _WORD.findall(" " + text)
+
+
+def _longer(array: np.ndarray, size: int) -> np.ndarray:
+    """``array``, or a copy with room for ``size`` numbers."""
+    return array if size <= len(array) else np.concatenate([array, np.zeros(max(size - len(array), len(array) // 2), array.dtype)])
 
 
 class Segmenter:
@@ -199,52 +204,60 @@ class Segmenter:
     def __init__(self, lattice: Lattice, n: int):
         self.lattice, self.n = lattice, n
         self.places: dict[str, int] = {}
-        self.scores, self.gaps, self.best = np.zeros(1 << 16), np.zeros(1 << 16), []
-        self.search = functools.lru_cache(50_000)(self._search)
+        self.scores, self.gaps = np.zeros(1 << 16), np.zeros(1 << 16)
+        #: Best ids of all known words, one after another, and where those of each word begin.
+        self.ids, self.begins, self.taken = np.zeros(1 << 18, "<u2"), np.zeros(1 << 16, np.int64), 0
+        self.search = functools.lru_cache(20_000)(self._search)
 
     def _search(self, word: str) -> list[tuple[float, bytes]]:
+        word = word.replace(" ", SPACE)
         return [(score, self.lattice.encode(word, begins)) for score, begins in self.lattice.search(word, self.n)]
 
     def learn(self, texts: list[str]) -> None:
         """Finds the best segmentation of the words that are new in some texts, many at once."""
         words = {w for text in texts for w in words_in(text)}
-        if len(self.places) > CACHE_WORDS:
-            self.places.clear()
-            self.best.clear()
+        if self.taken > CACHE_BYTES:
+            self.places, self.taken = {}, 0
+            self.search.cache_clear()
         words = [w for w in words if w not in self.places]
-        short, rows = [w for w in words if len(w) <= LONG_WORD], []
+        short, rows = [w.replace(" ", SPACE) for w in words if len(w) <= LONG_WORD], []
         for at in range(0, len(short), 10_000):
             rows.extend(self.lattice.viterbi(short[at:at + 10_000]))
         for word in words:
             if len(word) > LONG_WORD:
-                found = self.search(word) if self.n > 1 else self.lattice.search(word, 2)
+                found = self.search(word) if self.n > 1 else self.lattice.search(word.replace(" ", SPACE), 2)
                 gap = found[0][0] - found[1][0] if len(found) > 1 else np.inf
                 rows.append((word, found[0][0], gap, self.search(word)[0][1]))
-        begin = len(self.best)
-        while len(self.scores) < begin + len(rows):
-            self.scores, self.gaps = (np.concatenate([x, np.zeros(len(x))]) for x in (self.scores, self.gaps))
-        for k, (word, score, gap, ids) in enumerate(rows, begin):
-            self.places[word], self.scores[k], self.gaps[k] = k, score, gap
-            self.best.append(ids)
+        if not rows:
+            return
+        names, scores, gaps, best = zip(*rows)
+        first, last = len(self.places), len(self.places) + len(rows)
+        self.scores, self.gaps, self.begins = (_longer(x, last + 1) for x in (self.scores, self.gaps, self.begins))
+        self.scores[first:last], self.gaps[first:last] = scores, gaps
+        self.begins[first + 1:last + 1] = self.begins[first] + np.cumsum([len(x) // 2 for x in best])
+        self.ids = _longer(self.ids, int(self.begins[last]))
+        self.ids[self.begins[first]:self.begins[last]] = np.frombuffer(b"".join(best), "<u2")
+        self.places.update(zip((w.replace(SPACE, " ") for w in names), range(first, last)))
+        self.taken += len(rows) * WORD_BYTES + sum(map(len, names)) + sum(map(len, best))
 
     def segment(self, text: str) -> list[tuple[float, bytes]]:
         """Scores and ids (16 bits each) of the best segmentations of a text that was learnt, best first."""
         words = words_in(text)
-        places = [self.places[w] for w in words]
-        ids, gaps = [self.best[k] for k in places], self.gaps[places]
+        places = np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
+        gaps, begins = self.gaps[places], self.begins[places]
+        sizes = self.begins[places + 1] - begins
+        ends = np.cumsum(sizes)
+        ids = self.ids[np.repeat(begins - ends + sizes, sizes) + np.arange(ends[-1])].tobytes()
         n = self.n - 1
         close = np.argpartition(gaps, n)[:n] if len(gaps) > n else np.arange(len(gaps))
         options = [(k, self.search(words[k])) for k in sorted(close.tolist()) if gaps[k] < np.inf]
-        # Of equally good ways, the search may put another one first than the bulk method did.
-        first, out = {k: found[0][1] for k, found in options}, []
-        for k, best in first.items():
-            ids[k] = best
+        total, out = float(self.scores[places].sum()), []
         for loss, changed in self._combine(options):
-            for k, other in changed.items():
-                ids[k] = other
-            out.append((float(self.scores[places].sum()) - loss, b"".join(ids)))
-            for k in changed:
-                ids[k] = first[k]
+            parts, at = [], 0
+            for k, found in options:  # of equally good ways, the search may put another one first than the bulk method did
+                parts += [ids[at:2 * int(ends[k] - sizes[k])], changed.get(k, found[0][1])]
+                at = 2 * int(ends[k])
+            out.append((total - loss, b"".join([*parts, ids[at:]])))
         return out
 
     def _combine(self, options: list) -> list[tuple[float, dict[int, bytes]]]:
