@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Texts are handled together up to this many bytes; a longer one is handled alone.
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 1_000_000
 
 _LETTER = np.zeros(256, np.uint8)
 for _c in [*b"0123456789abcdefghijklmnopqrstuvwxyz", *range(128, 256)]:
