@@ -170,11 +170,10 @@ def strike_features(strikes: DataFrame, sites: DataFrame | None = None,
                 next_time_of(seq, cg3, "_x_cg3", "_n_cg3",
                              include_current=options.cg3_include_current)]
     for m in (1, 5, 10, 20, 30):
-        win.append(F.count(F.lit(1)).over(seq.trailing(60 * m)).alias(f"count_{m}min"))
+        win.append(seq.trailing_count(60 * m).alias(f"count_{m}min"))
     for m in (5, 10, 20):
-        fr = seq.trailing(60 * m)
-        win.append(F.count_if(F.col("icloud")).over(fr).alias(f"ic_count_{m}min"))
-        win.append(F.count_if(cg).over(fr).alias(f"cg_count_{m}min"))
+        win.append(seq.trailing_count(60 * m, F.col("icloud")).alias(f"ic_count_{m}min"))
+        win.append(seq.trailing_count(60 * m, cg).alias(f"cg_count_{m}min"))
     for m in (1, 5, 10):
         fr = seq.trailing(60 * m)
         win.append(F.avg("dist").over(fr).alias(f"mean_dist_{m}min"))

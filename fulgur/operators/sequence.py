@@ -85,6 +85,16 @@ class Sequence:
         span = int(seconds * MICROS) * self.slots - self.slots // 2
         return self.window().rangeBetween(-span, 0)
 
+    def trailing_count(self, seconds: float, cond: Column | None = None) -> Column:
+        """Rows of ``trailing`` that match ``cond``, as the difference of two running counts.
+
+        Both frames only grow, so the cost of a row doesn't depend on how many lie in its frame.
+        """
+        one = F.lit(True) if cond is None else cond
+        span = int(seconds * MICROS) * self.slots - self.slots // 2
+        gone = self.window().rangeBetween(Window.unboundedPreceding, -span - 1)
+        return F.count_if(one).over(self.upto()) - F.count_if(one).over(gone)
+
 
 def expand(df: DataFrame, seq: Sequence) -> DataFrame:
     """Add time micros, bucket and halo copies, then the total-order key.

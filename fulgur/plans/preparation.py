@@ -10,10 +10,11 @@ from fulgur.functions.calendar import SUMMER
 from fulgur.operators.features import (
     FAMILIES, ID_COLUMNS, MODEL_FEATURES, TARGET_COLUMNS, FeatureOptions, strike_features,
 )
+from fulgur.operators.quantiles import exact_quantiles
 from fulgur.operators.ranking import seeded_rank
 from fulgur.operators.scalars import with_one_row
 from fulgur.schema import STRIKE_COLUMNS
-from fulgur.session import work_path
+from fulgur.session import materialize, work_path
 from fulgur.sources.strikes import load_clean_strikes, read_strike_table, write_strike_table
 from fulgur.sources.tables import read_table
 
@@ -68,9 +69,8 @@ def fit_medians(train: DataFrame, cols: list) -> DataFrame:
     (the mean of the two middle values for an even count). One row per column."""
     structs = [F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("v"))
                for c in cols]
-    long = train.select(F.inline(F.array(*structs))).filter(F.col("v").isNotNull()
-                                                             & ~F.isnan("v"))
-    return long.groupBy("feature").agg(F.median("v").alias("median"))
+    long = materialize(train.select(*cols)).select(F.inline(F.array(*structs)))
+    return exact_quantiles(long, "feature", "v", [0.5]).select("feature", F.col("quantile").alias("median"))
 
 
 def apply_medians(df: DataFrame, medians: dict) -> DataFrame:

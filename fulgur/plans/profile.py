@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fulgur.operators.fixed_hold import cg_within
+from fulgur.operators.quantiles import exact_quantiles
 from fulgur.operators.scalars import with_one_row
 from fulgur.operators.scorecard import safe_ratio
 from fulgur.schema import STRIKE_COLUMNS
+from fulgur.session import materialize
 from fulgur.sources.strikes import load_clean_strikes
 from fulgur.sources.tables import read_table
 
@@ -118,25 +120,19 @@ def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, sample std, min, interpolated quartiles and max per measure."""
     s = load_clean_strikes(spark, data_dir)
     long = _long(s, [], NUMERIC_MEASURES, "column_name", "v").filter(F.col("v").isNotNull())
-    q = F.percentile(F.col("v"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
     out = long.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("count"), F.avg("v").alias("mean"),
-        F.stddev_samp("v").alias("std"), F.min("v").alias("min"), q.alias("_q"),
-        F.max("v").alias("max"))
-    return out.select("column_name", "count", "mean", "std", "min",
-                      F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"),
-                      F.col("_q")[2].alias("q75"), "max")
+        F.stddev_samp("v").alias("std"), F.min("v").alias("min"), F.max("v").alias("max"))
+    quartiles = exact_quantiles(long, "column_name", "v", [0.25, 0.5, 0.75]).groupBy("column_name").agg(*(
+        F.max(F.when(F.col("p") == p, F.col("quantile"))).alias(name) for name, p in (("q25", 0.25), ("q50", 0.5), ("q75", 0.75))))
+    return out.join(quartiles, "column_name").select("column_name", "count", "mean", "std", "min", "q25", "q50", "q75", "max")
 
 
 def time_to_next_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upper quantiles of the time to the next ground strike within 20 km."""
     from fulgur.plans.features import next_strike_targets
-    t = next_strike_targets(spark, data_dir).filter(F.col("time_to_next_cg20").isNotNull())
-    q = t.agg(F.percentile("time_to_next_cg20",
-                           F.array(*[F.lit(p) for p in NEXT_STRIKE_PROBS])).alias("_q"))
-    return q.select(F.inline(F.arrays_zip(
-        F.array(*[F.lit(p) for p in NEXT_STRIKE_PROBS]).alias("p"),
-        F.col("_q").alias("seconds"))))
+    t = materialize(next_strike_targets(spark, data_dir).select(F.lit(1).alias("one"), "time_to_next_cg20"))
+    return exact_quantiles(t, "one", "time_to_next_cg20", NEXT_STRIKE_PROBS).select("p", F.col("quantile").alias("seconds"))
 
 
 def strike_counts_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -107,12 +107,6 @@ def read_strike_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*STRIKE_COLUMNS)
 
 
-def read_strikes_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read headed CSV strike files, matching columns by name, then type them."""
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    return normalize_strikes(raw)
-
-
 def write_scored_csv(df: DataFrame, path: str) -> None:
     """Export a scored table as UTF-8 CSV files with a header."""
     df.write.mode("overwrite").option("header", True).option("encoding", "UTF-8").csv(path)
