@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fulgur.operators.counting import count_until
 from fulgur.operators.fixed_hold import cg_within
+from fulgur.operators.quantiles import exact_quantiles
 from fulgur.operators.sequence import MICROS
 from fulgur.schema import SCORE_COLUMNS
 from fulgur.session import materialize
@@ -91,6 +92,43 @@ def reconcile_score_feed(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("invalid").alias("invalid"), F.sum("contradictory").alias("contradictory"))
 
 
+def score_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quantiles of every published score per site, month and horizon, and how far the median moved.
+
+    Every scoring counts. A jump of the median, new model versions or many strikes scored again
+    point to a change of the model that publishes the scores.
+    """
+    scores = read_table(spark, data_dir, "strike_scores").select(
+        "airport", "lightning_id", "scored_at", "model_version", *SCORE_COLUMNS).distinct()
+    first = F.min("scored_at").over(Window.partitionBy("airport", "lightning_id"))
+    scores = materialize(scores.withColumn("again", F.col("scored_at") > first).withColumn("month", F.date_format("scored_at", "yyyy-MM")))
+    months = scores.groupBy("airport", "month").agg(F.countDistinct("model_version").alias("versions"), F.count_if("again").alias("rescored"))
+    cell = ["airport", "month", "horizon"]
+    long = scores.select("airport", "month", F.inline(F.array(*(F.struct(
+        F.lit(c.removeprefix("probas_")).alias("horizon"), F.nanvl(c, F.lit(None).cast("double")).alias("score")) for c in SCORE_COLUMNS))))
+    counts = long.groupBy(*cell).agg(F.count("score").alias("scored"), F.count_if(F.col("score").isNull()).alias("missing"))
+    found = exact_quantiles(long.withColumn("cell", F.struct(*cell)), "cell", "score", [0.05, 0.25, 0.5, 0.75, 0.95])
+    wide = found.groupBy("cell").agg(*(F.max(F.when(F.col("p") == p, F.col("quantile"))).alias(f"q{round(100 * p):02d}")
+                                       for p in (0.05, 0.25, 0.5, 0.75, 0.95))).select("cell.*", "q05", "q25", "q50", "q75", "q95")
+    before = Window.partitionBy("airport", "horizon").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    shift = F.col("q50") - F.last("q50", ignorenulls=True).over(before)
+    return counts.join(wide, cell, "left").withColumn("median_shift", shift).join(months, ["airport", "month"]).select(
+        *cell, "scored", "missing", "q05", "q25", "q50", "q75", "q95", "median_shift", "versions", "rescored")
+
+
+SCORE_DRIFT_BY_MONTH_SQL = """
+WITH s AS (SELECT *, strftime(scored_at, '%Y-%m') AS month, scored_at > min(scored_at) OVER (PARTITION BY airport, lightning_id) AS again
+           FROM (SELECT DISTINCT * FROM strike_scores)),
+m AS (SELECT airport, month, count(DISTINCT model_version) AS versions, count(*) FILTER (WHERE again) AS rescored FROM s GROUP BY ALL),
+l AS (SELECT airport, month, h.horizon, CASE h.horizon WHEN '10' THEN probas_10 WHEN '15' THEN probas_15 WHEN '30' THEN probas_30
+             ELSE probas_15_3km END AS v FROM s, (VALUES ('10'), ('15'), ('30'), ('15_3km')) h(horizon)),
+q AS (SELECT airport, month, horizon, count(x) AS scored, count(*) - count(x) AS missing, quantile_cont(x, 0.05) AS q05,
+             quantile_cont(x, 0.25) AS q25, quantile_cont(x, 0.5) AS q50, quantile_cont(x, 0.75) AS q75, quantile_cont(x, 0.95) AS q95
+      FROM (SELECT *, CASE WHEN isnan(v) THEN NULL ELSE v END AS x FROM l) GROUP BY ALL)
+SELECT q.*, q50 - last_value(q50 IGNORE NULLS) OVER (PARTITION BY airport, horizon ORDER BY month
+                                                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS median_shift, versions, rescored
+FROM q JOIN m USING (airport, month)"""
+
 SITE_MONTH_ACTIVITY_SQL = f"""
 WITH c AS ({CLEAN_STRIKES_SQL}), g AS (SELECT * FROM (SELECT DISTINCT airport FROM c), range(1, 13) AS m(month))
 SELECT g.airport, CAST(g.month AS INTEGER) AS month, count(*) FILTER (WHERE NOT icloud) AS cg,

@@ -8,6 +8,7 @@ from fulgur.plans import audits
 JOBS = {
     "site_month_activity": (audits.SITE_MONTH_ACTIVITY_SQL, ["airport", "month"]),
     "audit_recorded_alerts": (audits.AUDIT_RECORDED_ALERTS_SQL, ["airport", "airport_alert_id"]),
+    "score_drift_by_month": (audits.SCORE_DRIFT_BY_MONTH_SQL, ["airport", "month", "horizon"]),
     "reconcile_score_feed": (audits.RECONCILE_SCORE_FEED_SQL, ["airport"]),
 }
 
