@@ -63,7 +63,7 @@ def build_shard(shard: pd.DataFrame) -> pd.DataFrame:
                 taken[places[:, k]] = True
                 break
         else:
-            raise ValueError("two digests share a 64-bit hash; build with smaller shards")
+            raise ValueError("two digests share a 64-bit hash and a bucket; build with another number of buckets")
     alone = first[sizes == 1]
     slot[alone] = np.flatnonzero(~taken)
     pilot[alone] = -slot[alone] - 1
@@ -93,7 +93,8 @@ def build_index(rows: DataFrame) -> DataFrame:
 def _placed(rows: DataFrame, shards: int) -> DataFrame:
     return (rows.withColumn("hash", F.xxhash64("digest"))
             .withColumn("shard", F.pmod("hash", F.lit(shards)).cast("int"))
-            .withColumn("bucket", F.pmod(F.xxhash64("digest", F.lit(-1)), F.lit(SHARD_BUCKETS)).cast("int")))
+            # From half of the digest's bytes, so that digests that share a hash lie in different buckets, with pilots of their own.
+            .withColumn("bucket", F.pmod(F.xxhash64(F.substring("digest", 1, 16)), F.lit(SHARD_BUCKETS)).cast("int")))
 
 
 def look_up(rows: DataFrame, index: DataFrame) -> DataFrame:

@@ -32,10 +32,14 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         spec = json.loads(self.tokenizer.to_str())
         self.split = self._splitter(spec)
+        # What special strings such as <|endoftext|> begin with; a text that holds one is encoded whole.
+        special = [t["content"] for t in spec.get("added_tokens") or []]
+        self.special = os.path.commonprefix(special)
+        if special and not self.special:
+            self.split = None
         self.lowers = '{"type": "Lowercase"}' in json.dumps(spec.get("normalizer"))
         self.known: dict[str, bytes] = {}
 
@@ -78,7 +82,7 @@ class WordEncoder:
         end = b"" if end_id is None else np.array([end_id], self.dtype).tobytes()
         known, out = self.known, []
         for text in texts:
-            if self.split is None or _ODD_SPACE.search(text):
+            if self.split is None or self.special and self.special in text or _ODD_SPACE.search(text):
                 out.append(self._encode([text])[0] + end)
                 continue
             words = self.split(text)

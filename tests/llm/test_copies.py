@@ -35,6 +35,15 @@ def test_new_texts_are_looked_up_among_known_ones(spark):
     assert found == {500: (7, False), 501: (502, False), 502: (502, True)}
 
 
+def test_digests_with_the_same_hash_are_told_apart(spark):
+    draw = np.random.default_rng(9)
+    digests = [draw.bytes(32) for _ in range(2_000)]
+    shard = exact_copies._placed(spark.createDataFrame([(bytearray(d),) for d in digests], "digest binary"), 1).toPandas()
+    shard.loc[1, "hash"] = shard.loc[0, "hash"]  # as two of ten billion texts may have it
+    built = exact_copies.build_shard(shard)
+    assert sorted(built.slot) == list(range(2_000))
+
+
 def shingles(text):
     words = near_copies.words_of([(text or "").encode()]).hashes.tolist()
     return {tuple(words[k:k + 5]) for k in range(len(words) - 4)} or {tuple(words) or (text or "").strip()}

@@ -15,7 +15,6 @@ from fulgur.llm.tokens import WordEncoder, tokenizer_file
 
 def plain_ids(name, text):
     tool = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
-    tool.encode_special_tokens = True
     return tool.encode(text or "", add_special_tokens=False).ids
 
 
