@@ -26,6 +26,9 @@ from fulgur.operators.sequence import (
     MICROS, TS, Sequence, bucket_carry, expand, join_carry, next_time_of, own_rows,
     prev_time_of, seconds_between,
 )
+from fulgur.operators.trailing import (
+    trailing_deviation, trailing_mean, with_running_sums, with_trailing_max,
+)
 
 EPS = 1e-6
 RECENCY_CAP = 3600.0
@@ -159,6 +162,11 @@ def strike_features(strikes: DataFrame, sites: DataFrame | None = None,
         x = x.withColumn("airport_lat", F.lit(None).cast("double")) \
              .withColumn("airport_lon", F.lit(None).cast("double"))
 
+    extremes = {f"_max_nearness_{m}min": (-F.col("dist"), 60 * m) for m in (1, 5, 10)}
+    extremes |= {f"max_amplitude_{m}min": (F.col("amplitude"), 60 * m) for m in (1, 10)}
+    x = with_trailing_max(x, seq, extremes)
+    x = with_running_sums(x, seq, ["dist", "lat", "lon", "azimuth", "amplitude"])
+
     w = seq.window()
     win = []
     win += [prev_time_of(seq, F.lit(True), "_p_any", "_c_any"),
@@ -175,21 +183,16 @@ def strike_features(strikes: DataFrame, sites: DataFrame | None = None,
         win.append(seq.trailing_count(60 * m, F.col("icloud")).alias(f"ic_count_{m}min"))
         win.append(seq.trailing_count(60 * m, cg).alias(f"cg_count_{m}min"))
     for m in (1, 5, 10):
-        fr = seq.trailing(60 * m)
-        win.append(F.avg("dist").over(fr).alias(f"mean_dist_{m}min"))
-        win.append(F.min("dist").over(fr).alias(f"min_dist_{m}min"))
-    f10 = seq.trailing(600)
-    win += [_sd0(F.stddev_samp("lat").over(f10)).alias("std_lat_10min"),
-            _sd0(F.stddev_samp("lon").over(f10)).alias("std_lon_10min"),
-            F.avg("lat").over(f10).alias("storm_lat_center"),
-            F.avg("lon").over(f10).alias("storm_lon_center"),
-            F.stddev_samp("amplitude").over(f10).alias("std_amplitude_10min")]
+        win.append(trailing_mean(seq, 60 * m, "dist").alias(f"mean_dist_{m}min"))
+    win += [_sd0(trailing_deviation(seq, 600, "lat")).alias("std_lat_10min"),
+            _sd0(trailing_deviation(seq, 600, "lon")).alias("std_lon_10min"),
+            trailing_mean(seq, 600, "lat").alias("storm_lat_center"),
+            trailing_mean(seq, 600, "lon").alias("storm_lon_center"),
+            trailing_deviation(seq, 600, "amplitude").alias("std_amplitude_10min")]
     for m in (1, 10):
-        fr = seq.trailing(60 * m)
-        win.append(F.avg("azimuth").over(fr).alias(f"mean_azimuth_{m}min"))
-        win.append(_sd0(F.stddev_samp("azimuth").over(fr)).alias(f"std_azimuth_{m}min"))
-        win.append(F.avg("amplitude").over(fr).alias(f"mean_amplitude_{m}min"))
-        win.append(F.max("amplitude").over(fr).alias(f"max_amplitude_{m}min"))
+        win.append(trailing_mean(seq, 60 * m, "azimuth").alias(f"mean_azimuth_{m}min"))
+        win.append(_sd0(trailing_deviation(seq, 60 * m, "azimuth")).alias(f"std_azimuth_{m}min"))
+        win.append(trailing_mean(seq, 60 * m, "amplitude").alias(f"mean_amplitude_{m}min"))
     win += [F.lag(TS).over(w).alias("_lag_ts"), F.lag("dist").over(w).alias("_lag_dist"),
             F.lag("azimuth").over(w).alias("_lag_az")]
     x = x.select("*", *win)
@@ -230,7 +233,7 @@ def strike_features(strikes: DataFrame, sites: DataFrame | None = None,
     # distance, spread, azimuth, amplitude
     for m in (1, 5, 10):
         out[f"mean_dist_{m}min"] = F.col(f"mean_dist_{m}min")
-        out[f"min_dist_{m}min"] = F.col(f"min_dist_{m}min")
+        out[f"min_dist_{m}min"] = -F.col(f"_max_nearness_{m}min")
     out["distance_trend"] = F.col("mean_dist_1min") - F.col("mean_dist_10min")
     out["std_lat_10min"] = F.col("std_lat_10min")
     out["std_lon_10min"] = F.col("std_lon_10min")

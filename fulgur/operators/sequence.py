@@ -80,20 +80,18 @@ class Sequence:
         end = Window.currentRow if include_current else -1
         return self.window_desc().rowsBetween(Window.unboundedPreceding, end)
 
-    def trailing(self, seconds: float):
-        """Rows with time in (t - seconds, t] that are not after this row."""
+    def left(self, seconds: float):
+        """Earlier rows with time up to t - seconds: those that a trailing frame has left behind."""
         span = int(seconds * MICROS) * self.slots - self.slots // 2
-        return self.window().rangeBetween(-span, 0)
+        return self.window().rangeBetween(Window.unboundedPreceding, -span - 1)
 
     def trailing_count(self, seconds: float, cond: Column | None = None) -> Column:
-        """Rows of ``trailing`` that match ``cond``, as the difference of two running counts.
+        """Rows with time in (t - seconds, t] that are not after this row and match ``cond``, as the difference of two running counts.
 
         Both frames only grow, so the cost of a row doesn't depend on how many lie in its frame.
         """
         one = F.lit(True) if cond is None else cond
-        span = int(seconds * MICROS) * self.slots - self.slots // 2
-        gone = self.window().rangeBetween(Window.unboundedPreceding, -span - 1)
-        return F.count_if(one).over(self.upto()) - F.count_if(one).over(gone)
+        return F.count_if(one).over(self.upto()) - F.count_if(one).over(self.left(seconds))
 
 
 def expand(df: DataFrame, seq: Sequence) -> DataFrame:

@@ -71,3 +71,29 @@ def test_bucket_width_does_not_change_features(spark, sf001):
     b = strike_features(load_clean_strikes(spark, sf001), None,
                         FeatureOptions(bucket_seconds=7 * 86400)).select(*cols).toPandas()
     assert_same_rows(a, b, cols, ["airport", "lightning_id"], rel=1e-9, abs_tol=1e-9)
+
+
+def test_many_strikes_in_one_hour(spark):
+    """Trailing figures of 100,000 strikes within an hour, against pandas; strikes are made up for the test."""
+    import numpy as np
+    import pandas as pd
+    rng = np.random.default_rng(5)
+    n = 100_000
+    at = np.sort(rng.integers(0, 3_600_000, n))  # milliseconds, many of them shared
+    raw = pd.DataFrame({"lightning_id": np.arange(n), "date": pd.Timestamp("2020-07-01 11:30") + pd.to_timedelta(at, "ms"),
+                        "lat": 50 + rng.normal(0, 0.1, n), "dist": rng.uniform(0, 30, n).round(3),
+                        "amplitude": np.where(rng.random(n) < 0.1, np.nan, rng.normal(0, 30, n))})
+    rows = raw.assign(lightning_airport_id=raw.lightning_id, airport_alert_id=None, lon=1.0, airport="A", azimuth=7.0, maxis=1.0,
+                      icloud=False, is_last_lightning_cloud_ground=None)
+    rows = rows.astype(object).where(rows.notna(), None)[[f.name for f in STRIKE_SCHEMA]]
+    cols = ["min_dist_1min", "mean_dist_10min", "std_lat_10min", "std_lon_10min", "std_azimuth_1min", "max_amplitude_10min",
+            "std_amplitude_10min", "mean_amplitude_1min"]
+    got = strike_features(spark.createDataFrame(rows, STRIKE_SCHEMA), None, FeatureOptions()).select("lightning_id", *cols)
+    got = got.toPandas().sort_values("lightning_id").reset_index(drop=True)
+    by_time = raw.set_index("date")
+    one, ten = by_time.rolling("1min", min_periods=1), by_time.rolling("10min", min_periods=1)
+    want = {"min_dist_1min": one.dist.min(), "mean_dist_10min": ten.dist.mean(), "std_lat_10min": ten.lat.std().fillna(0),
+            "max_amplitude_10min": ten.amplitude.max(), "std_amplitude_10min": ten.amplitude.std(), "mean_amplitude_1min": one.amplitude.mean()}
+    for c, v in want.items():
+        np.testing.assert_allclose(got[c].astype(float), v.to_numpy(), rtol=1e-6, atol=1e-6, err_msg=c)
+    assert (got[["std_lon_10min", "std_azimuth_1min"]] == 0).all(axis=None)
