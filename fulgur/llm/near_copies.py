@@ -158,6 +158,22 @@ def likely(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return _with_sets(pairs, sets, "signs").mapInArrow(run, "a bigint, b bigint")
 
 
+def _common(rows: DataFrame, sets: DataFrame) -> DataFrame:
+    """For each text in ``rows``: how many shingles it has (``size``), and how many of them another of these texts holds too (``common``)."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, held in zip(batch["doc_id"].to_pylist(), batch["shingles"]):
+                shingles = np.frombuffer(held.as_buffer(), "<i4")
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(shingles), doc_id)), pa.array(shingles)], ["doc_id", "shingle"])
+
+    texts = sets.join(rows.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", "shingles")
+    held = texts.mapInArrow(run, "doc_id bigint, shingle int").groupBy("shingle").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id"))
+    own = held.filter("n = 1").groupBy("doc_id").agg(F.count("*").alias("own"))
+    size = (F.octet_length("shingles") / 4).cast("long")
+    return texts.join(own, "doc_id", "left").select("doc_id", size.alias("size"), (size - F.coalesce("own", F.lit(0))).alias("common"))
+
+
 def _mixed(members: DataFrame, links: DataFrame) -> DataFrame:
     """``members`` of the bands that hold texts of several classes, with their ``class``."""
     labels = connected(links).withColumnRenamed("node", "doc_id")
@@ -174,12 +190,17 @@ def _links(members: DataFrame, sets: DataFrame) -> DataFrame:
     amounts more than NEAR apart differ from each other by more than NEAR. The pairs that
     no leader rules out are held against each other by their signatures, and by their
     whole sets where these agree.
+
+    Two texts share at most the shingles that each has in common with any other text. In a group
+    of copies that were each changed at random, this rules out nearly all pairs of changed texts,
+    and the text they came from has no shingle of its own, so that it is the first leader.
     """
     first = members.filter("doc_id > least").groupBy(F.col("doc_id").alias("b")).agg(F.min("least").alias("a"))
     links = materialize(compared(first, sets).filter(F.col("far") <= NEAR).drop("far"))
     rows = _mixed(members, links)
-    for k in range(LEADERS):  # the smallest doc_id, then always the text farthest from the leader before
-        best = F.max_by("doc_id", F.struct(f"far{k - 1}", "doc_id")) if k else F.min("doc_id")
+    rows = rows.join(_common(rows, sets), "doc_id").filter(F.col("common") >= (1 - NEAR) * F.col("size"))
+    for k in range(LEADERS):  # the text with the smallest share of own shingles, then always the text farthest from the leader before
+        best = F.max_by("doc_id", F.struct(f"far{k - 1}", "doc_id")) if k else F.max_by("doc_id", F.struct(F.col("common") / F.col("size"), -F.col("doc_id")))
         rows = rows.join(rows.groupBy("band").agg(best.alias("leader")), "band")
         far = materialize(compared(rows.select(F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct(), sets))
         links = links.unionByName(far.filter((F.col("far") <= NEAR) & (F.col("a") != F.col("b"))).drop("far"))
@@ -187,11 +208,17 @@ def _links(members: DataFrame, sets: DataFrame) -> DataFrame:
         rows = _mixed(rows.join(far, ["leader", "doc_id"]).drop("leader"), links)
     # Cells as wide as NEAR: texts that may be similar lie in the same cell or in neighbouring ones.
     cell, steps = F.floor(F.col("far0") / NEAR), range(LEADERS)
-    other = rows.select("band", F.explode(F.array(cell - 1, cell, cell + 1)).alias("cell"), F.col("doc_id").alias("b"),
-                        F.col("class").alias("other"), *(F.col(f"far{k}").alias(f"off{k}") for k in steps))
+    every = rows.groupBy("doc_id").agg(F.collect_set("band").alias("bands"))
+    rows = materialize(rows.withColumn("cell", cell).join(every, "doc_id"))
+    other = rows.select("band", F.explode(F.array(*(F.col("cell") + k for k in (-1, 0, 1)))).alias("cell"), F.col("doc_id").alias("b"),
+                        F.col("class").alias("other"), F.col("size").alias("size_b"), F.col("common").alias("common_b"),
+                        F.col("bands").alias("bands_b"), *(F.col(f"far{k}").alias(f"off{k}") for k in steps))
     near = reduce(and_, (F.abs(F.col(f"far{k}") - F.col(f"off{k}")) <= NEAR for k in steps))
-    left = rows.withColumn("cell", cell).join(other, ["band", "cell"]).filter((F.col("class") < F.col("other")) & near)
-    left = likely(left.select(F.col("doc_id").alias("a"), "b").distinct(), sets)
+    shared = F.least("common", "common_b")
+    near &= shared >= (1 - NEAR) * (F.col("size") + F.col("size_b") - shared)
+    once = F.array_min(F.array_intersect("bands", "bands_b")) == F.col("band")  # of the bands that two texts share, one compares them
+    left = rows.join(other, ["band", "cell"]).filter((F.col("class") < F.col("other")) & near & once)
+    left = likely(left.select(F.col("doc_id").alias("a"), "b"), sets)
     return links.unionByName(compared(left, sets).filter(F.col("far") <= NEAR).drop("far"))
 
 

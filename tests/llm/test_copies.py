@@ -56,11 +56,8 @@ def changed(text, places):
     return " ".join(words)
 
 
-def test_near_copies_match_all_pairs(spark):
-    """Fifty texts changed a little or a lot, a chain of small changes and odd texts."""
-    base, texts = prose(50, 200), [t for t in odd_texts() if t[0] not in (None, 4, 5, 9, 10)]
-    texts += [(100 + k, changed(base, range(0, k * 13, 13))) for k in range(12)]
-    texts += [(200 + k, changed(prose(60 + k % 10, 150), range(k % 4))) for k in range(40)]
+def all_pair_classes(texts):
+    """The smallest doc_id that each text is linked to, from a comparison of all pairs."""
     sets = {k: shingles(t) for k, t in texts}
     parent = {k: k for k in sets}
     for a in sorted(sets):
@@ -68,11 +65,30 @@ def test_near_copies_match_all_pairs(spark):
             if a < b and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
                 old, new = sorted((parent[a], parent[b]), reverse=True)
                 parent = {k: new if v == old else v for k, v in parent.items()}
+    return parent
+
+
+def test_near_copies_match_all_pairs(spark):
+    """Fifty texts changed a little or a lot, a chain of small changes and odd texts."""
+    base, texts = prose(50, 200), [t for t in odd_texts() if t[0] not in (None, 4, 5, 9, 10)]
+    texts += [(100 + k, changed(base, range(0, k * 13, 13))) for k in range(12)]
+    texts += [(200 + k, changed(prose(60 + k % 10, 150), range(k % 4))) for k in range(40)]
     rows = near_copies.near_copy_classes(documents(spark, texts)).toPandas()
-    assert dict(zip(rows.doc_id, rows.class_id)) == parent
+    assert dict(zip(rows.doc_id, rows.class_id)) == all_pair_classes(texts)
     assert (rows.groupby("class_id").class_size.first() == rows.groupby("class_id").size()).all()
 
 
+def test_a_large_group_with_many_changes(spark):
+    """Copies of one text with changes at random places: many are linked, many differ a little too much."""
+    draw, base = np.random.default_rng(8), prose(51, 150)
+    texts = [(k, changed(base, draw.integers(0, 150, k % 9))) for k in range(250)]
+    want = all_pair_classes(texts)
+    assert 20 < len(set(want.values())) < 200
+    rows = near_copies.near_copy_classes(documents(spark, texts)).toPandas()
+    same = rows.class_id.to_numpy() == rows.doc_id.map(want).to_numpy()
+    assert same.mean() >= 0.99  # one in 500 pairs with a similarity of just 0.8 shares no band
+
+
 def test_near_copies_of_odd_rows(spark):
     rows = near_copies.near_copy_classes(documents(spark, odd_texts())).toPandas()
     assert len(rows) == len(odd_texts()) and rows.class_id.isna().sum() == 2
