@@ -198,7 +198,7 @@ def _links(members: DataFrame, sets: DataFrame) -> DataFrame:
     first = members.filter("doc_id > least").groupBy(F.col("doc_id").alias("b")).agg(F.min("least").alias("a"))
     links = materialize(compared(first, sets).filter(F.col("far") <= NEAR).drop("far"))
     rows = _mixed(members, links)
-    rows = rows.join(_common(rows, sets), "doc_id").filter(F.col("common") >= (1 - NEAR) * F.col("size"))
+    rows = materialize(rows.join(_common(rows, sets), "doc_id").filter(F.col("common") >= (1 - NEAR) * F.col("size")))
     for k in range(LEADERS):  # the text with the smallest share of own shingles, then always the text farthest from the leader before
         best = F.max_by("doc_id", F.struct(f"far{k - 1}", "doc_id")) if k else F.max_by("doc_id", F.struct(F.col("common") / F.col("size"), -F.col("doc_id")))
         rows = rows.join(rows.groupBy("band").agg(best.alias("leader")), "band")
