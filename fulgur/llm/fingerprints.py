@@ -1,8 +1,9 @@
 """Fingerprints of texts as Merkle trees over their paragraphs and sections.
 
 A paragraph is a line, cut after every eight words when it is longer, so that an edit
-touches one leaf and not the whole of a long line. Sixteen paragraphs in a row form a
-section. A section's digest is made from those of its paragraphs and the root from
+touches one leaf and not the whole of a long line. A section ends with a paragraph whose
+digest starts with a zero, about every sixteenth, so that an inserted line changes its own
+section and leaves those after it as they were. A section's digest is made from those of its paragraphs and the root from
 those of the sections. The fingerprint lists root, sections and paragraphs: equal
 roots mean equal texts, and where roots differ, differing sections and paragraphs
 tell where.
@@ -19,7 +20,8 @@ from fulgur.llm.tables import read, whole_text
 
 #: A leaf: up to eight words of a line with the white space around them, or the rest of a line.
 LEAF = r"[ \t]*+(?:[^ \t\n]++[ \t]*+){1,8}+\n?+|[ \t]*+\n|[ \t]++"
-SECTION = 16
+#: What the digest of a section's last paragraph starts with.
+SECTION_END = "0"
 #: Hexadecimal digits that a fingerprint keeps of the digests of paragraphs and sections.
 LEAF_DIGITS, SECTION_DIGITS = 8, 16
 #: Rows in each range of doc_id, about, until there are RANGES; then the ranges grow.
@@ -40,9 +42,20 @@ def fingerprint(text: Column) -> Column:
     return _once(leaves, _listed)
 
 
+def _sections(leaves: Column) -> Column:
+    """First (``at``, from 1) and number of paragraphs (``n``) of each section, from the digests of all paragraphs."""
+    numbers = F.when(F.size(leaves) > 0, F.sequence(F.lit(1), F.size(leaves))).otherwise(F.array().cast("array<int>"))
+    ends = F.filter(numbers, lambda k: F.get(leaves, k - 1).startswith(SECTION_END) | (k == F.size(leaves)))
+
+    def spans(x: Column) -> Column:
+        before = lambda i: F.coalesce(F.get(x, i - 1), F.lit(0))
+        return F.transform(x, lambda end, i: F.struct((before(i) + 1).alias("at"), (end - before(i)).alias("n")))
+
+    return _once(ends, spans)
+
+
 def _listed(leaves: Column) -> Column:
-    starts = F.when(F.size(leaves) > 0, F.sequence(F.lit(1), F.size(leaves), F.lit(SECTION))).otherwise(F.array().cast("array<int>"))
-    sections = F.transform(starts, lambda at: F.md5(F.array_join(F.slice(leaves, at, SECTION), "")))
+    sections = F.transform(_sections(leaves), lambda x: F.md5(F.array_join(F.slice(leaves, x.at, x.n), "")))
     short = lambda digests, n: F.array_join(F.transform(digests, lambda x: F.substring(x, 1, n)), "")
     return _once(sections, lambda s: F.concat_ws(
         ":", F.sha2(F.array_join(s, ""), 256), short(s, SECTION_DIGITS), short(leaves, LEAF_DIGITS)))
@@ -64,17 +77,20 @@ def likeness(left: Column, right: Column) -> Column:
 
 
 def edited_paragraphs(left: Column, right: Column) -> Column:
-    """Numbers, from 0, of the paragraphs of ``left`` that differ from the one at the same place in ``right``.
+    """Numbers, from 0, of the paragraphs of ``left`` that are new or changed against ``right``.
 
-    Only paragraphs of differing sections are compared. Equal roots give an empty array.
+    Only sections that the other text lacks are looked into, wherever they stand. A line
+    inserted into ``left`` is one paragraph here; one that ``left`` has lost shows when the
+    two change places. Paragraphs that only moved aren't listed. Equal roots give an empty array.
     """
-    numbers = lambda x: F.when(F.size(x) > 0, F.sequence(F.lit(0), F.size(x) - 1)).otherwise(F.array().cast("array<int>"))
 
     def differing(x: Column) -> Column:
-        sections = F.filter(numbers(x.ours), lambda k: ~F.get(x.ours, k).eqNullSafe(F.get(x.theirs, k)))
-        inside = F.flatten(F.transform(sections, lambda k: F.sequence(
-            k * SECTION, F.least((k + 1) * SECTION, F.size(x.leaves)) - 1)))
-        return F.filter(inside, lambda k: ~F.get(x.leaves, k).eqNullSafe(F.get(x.others, k)))
+        spans = F.arrays_zip(_sections(x.leaves).alias("span"), x.ours.alias("digest"))
+        new = F.array_except(x.ours, x.theirs)
+        numbers = F.flatten(F.transform(F.filter(spans, lambda y: F.array_contains(new, y.digest)),
+                                        lambda y: F.sequence(y.span.at - 1, y.span.at + y.span.n - 2)))
+        return _once(F.struct(F.array_except(x.leaves, x.others).alias("new"), numbers.alias("numbers")), lambda y: F.filter(
+            y.numbers, lambda k: F.array_contains(y.new, F.get(x.leaves, k))))
 
     parts = zip(("ours", "theirs", "leaves", "others"), ((left, 2), (right, 2), (left, 3), (right, 3)))
     return _once(F.struct(*(_digests(x, part, LEAF_DIGITS if part == 3 else SECTION_DIGITS).alias(name) for name, (x, part) in parts)),
@@ -110,7 +126,7 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     In the edited form, the last quarter of a text is replaced by as many characters from
     the start of the text with the next larger doc_id. Returns doc_id, n_chars,
     edited_sha256, fingerprint, edited_fingerprint, near_edited, near_next and
-    edited_at, the numbers of the paragraphs that differ. Null texts count as empty.
+    edited_at, the numbers of the paragraphs that the edited form no longer has. Null texts count as empty.
     Rows without a doc_id have no next text: theirs counts as empty. Rows that repeat a
     doc_id follow each other in any order. An empty table gives no rows, and only doc_id
     and text are read.

@@ -85,6 +85,33 @@ def test_fingerprints_locate_an_edit(spark):
     assert row.select(fingerprints.edited_paragraphs(F.col("a"), F.col("b"))).first()[0] == [21]
 
 
+def test_an_inserted_line_is_one_edit(spark):
+    lines = [f"line {k} holds some words" for k in range(200)]
+    pairs = [(at, "\n".join([*lines[:at], "a line that is new", *lines[at:], ""]), "\n".join([*lines, ""])) for at in (0, 1, 77, 200)]
+    rows = spark.createDataFrame(pairs, "at int, a string, b string").select(
+        "at", fingerprints.fingerprint(F.col("a")).alias("a"), fingerprints.fingerprint(F.col("b")).alias("b"))
+    rows = rows.select("*", fingerprints.edited_paragraphs(F.col("a"), F.col("b")).alias("new"),
+                       fingerprints.edited_paragraphs(F.col("b"), F.col("a")).alias("lost")).collect()
+    for row in rows:
+        assert row.new == [row.at] and row.lost == []
+        ours, theirs = ({x[k:k + 16] for k in range(0, len(x), 16)} for x in (r.split(":")[1] for r in (row.a, row.b)))
+        assert len(ours - theirs) <= 2 and len(theirs) > 5
+
+
+def test_a_tree_matches_plain_hashing(spark):
+    texts = [[f"text {n} line {k}\n" for k in range(n)] for n in (1, 2, 15, 40, 99)]
+    rows = spark.createDataFrame([(n, "".join(lines)) for n, lines in enumerate(texts)], "n int, t string")
+    for n, found in rows.select("n", fingerprints.fingerprint(F.col("t"))).collect():
+        digests, sections, own = [hashlib.md5(x.encode()).hexdigest() for x in texts[n]], [], ""
+        for k, digest in enumerate(digests, 1):
+            own += digest
+            if digest[0] == "0" or k == len(digests):
+                sections.append(hashlib.md5(own.encode()).hexdigest())
+                own = ""
+        assert found == ":".join([hashlib.sha256("".join(sections).encode()).hexdigest(), "".join(x[:16] for x in sections),
+                                  "".join(x[:8] for x in digests)])
+
+
 def test_next_rows_over_many_ranges(spark, monkeypatch):
     monkeypatch.setattr(fingerprints, "RANGE_ROWS", 10)
     ids = [k * k for k in range(100)]
