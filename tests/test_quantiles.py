@@ -26,3 +26,15 @@ def test_medians_fill_missing_values(spark):
     medians = {r.feature: r.median for r in fit_medians(rows, ["a", "b"]).collect()}
     assert medians == {"a": 2.5, "b": 6.0}
     assert apply_medians(rows, medians).filter(F.col("a").isNull() | F.col("b").isNull()).count() == 0
+
+
+def test_ranges_are_joined_without_moving_the_values(spark):
+    rows = spark.range(0, 40_000, 1, 4).selectExpr("id % 2 as part", "cast(id as double) as x")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100000")  # less than the column takes
+    try:
+        found = exact_quantiles(rows, "part", "x", [0.5])
+        assert "BroadcastHashJoin" in found._jdf.queryExecution().executedPlan().toString()
+        assert {r.part: r.quantile for r in found.collect()} == {0: 19_999.0, 1: 20_000.0}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
