@@ -11,7 +11,7 @@ from fulgur.operators.metrics import (
     score_band,
 )
 from fulgur.sources.scores import latest_scores
-from fulgur.sources.strikes import load_clean_strikes
+from fulgur.sources.strikes import load_clean_strikes, stored_clean_strikes
 from fulgur.sources.tables import read_table
 
 # Score column and realised label of each published horizon model.
@@ -21,8 +21,8 @@ MODELS = {"10": ("probas_10", "y_10"), "15": ("probas_15", "y_15"),
 
 def labelled_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean strikes with their chosen score and their realised horizon labels."""
-    feats = strike_features(load_clean_strikes(spark, data_dir), None,
-                            FeatureOptions(targets=True))
+    feats = strike_features(stored_clean_strikes(spark, data_dir), None,
+                            FeatureOptions(targets=True, families=("targets", "calendar", "regime")))
     labels = feats.select("airport", "lightning_id", "dist", "icloud", "season", "cg_20km",
                           "y_10", "y_15", "y_30", "y_15_3k")
     scores = latest_scores(read_table(spark, data_dir, "strike_scores"))
