@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from fulgur.operators.quantiles import exact_quantiles
+from fulgur.operators.quantiles import column_medians, exact_quantiles
 from fulgur.plans.preparation import apply_medians, fit_medians
 
 PROBS = [0.0, 0.25, 0.5, 0.84, 0.999, 1.0]
@@ -38,3 +38,12 @@ def test_ranges_are_joined_without_moving_the_values(spark):
         assert {r.part: r.quantile for r in found.collect()} == {0: 19_999.0, 1: 20_000.0}
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_medians_of_columns_side_by_side(spark):
+    draw = np.random.default_rng(5)
+    columns = {"smooth": draw.normal(size=30_001), "even": draw.exponential(size=30_001), "flag": (draw.random(30_001) < 0.3) * 1.0,
+               "halves": np.arange(30_001) % 2 * 1.0, "none": np.full(30_001, np.nan)}
+    columns["even"][7] = np.nan
+    rows = spark.createDataFrame(list(zip(*(v.tolist() for v in columns.values()))), ", ".join(f"{c} double" for c in columns)).repartition(5)
+    assert column_medians(rows, list(columns)) == {c: np.nanmedian(v) for c, v in columns.items() if c != "none"}
