@@ -10,6 +10,7 @@ from conftest import assert_same_rows, duck_views
 from fulgur.operators.features import FeatureOptions, strike_features
 from fulgur.plans import features as jobs
 from fulgur.schema import STRIKE_SCHEMA
+from fulgur.sources.strikes import load_clean_strikes
 
 FAMILY_JOBS = {
     "recency_features": jobs.recency_features,
@@ -97,3 +98,10 @@ def test_many_strikes_in_one_hour(spark):
     for c, v in want.items():
         np.testing.assert_allclose(got[c].astype(float), v.to_numpy(), rtol=1e-6, atol=1e-6, err_msg=c)
     assert (got[["std_lon_10min", "std_azimuth_1min"]] == 0).all(axis=None)
+
+
+def test_strikes_are_moved_once(spark, sf001):
+    """Alert starts and what earlier buckets hold are looked up without a shuffle of the strikes."""
+    strikes = load_clean_strikes(spark, sf001).localCheckpoint()
+    plan = strike_features(strikes, None, FeatureOptions(families=("amplitude",), targets=False))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
