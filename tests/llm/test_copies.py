@@ -186,3 +186,12 @@ def test_odd_and_missing_rows(spark):
     exact_copies.drop_copies(spark, odd, "").collect()
     for job in (passages.shared_passages, near_copies.near_copy_classes, exact_copies.find_copies):
         assert job(none).count() == 0
+
+
+def test_only_the_words_of_a_passage_are_grouped(spark, monkeypatch):
+    """Both texts of a pair are cut before their words are brought together."""
+    docs = documents(spark, ["one two three " * 30, "one two three " * 30])
+    found = spark.createDataFrame([(1, 0, 0, 60, 0, 60)], "doc_id long, other_id long, a int, b int, c int, d int")
+    monkeypatch.setattr(passages, "_compared", lambda sides: sides)
+    plan = passages._aligned(found, docs)._jdf.queryExecution().executedPlan().toString()
+    assert "max(CASE WHEN" in plan and "THEN substring(words" not in plan
