@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from fulgur.operators.quantiles import column_medians, exact_quantiles
+from fulgur.operators.quantiles import _of_short, column_medians, exact_quantiles
 from fulgur.plans.preparation import apply_medians, fit_medians
 
 PROBS = [0.0, 0.25, 0.5, 0.84, 0.999, 1.0]
@@ -21,6 +21,16 @@ def test_quantiles_match_numpy(spark):
         assert np.isclose(r.quantile, np.quantile(columns[r.name], r.p), rtol=1e-12), r
 
 
+def test_values_of_short_columns_are_not_repeated_for_each_quantile(spark):
+    rows = spark.range(0, 3_000, 1, 4).selectExpr("id % 300 as part", "cast(id as double) as x", "10L as _n")
+    short = _of_short(rows.withColumnsRenamed({"part": "_by", "x": "_v"}), PROBS)
+    plan = short._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Generate") < plan.index("ObjectHashAggregate")  # quantiles become rows after the values are lists
+    found = exact_quantiles(rows, "part", "x", PROBS).collect()
+    assert len(found) == 300 * len(PROBS)
+    assert all(np.isclose(r.quantile, np.quantile(np.arange(r.part, 3_000, 300.0), r.p), rtol=1e-12) for r in found)
+
+
 def test_medians_fill_missing_values(spark):
     rows = spark.createDataFrame([(1.0, 5.0), (2.0, None), (10.0, float("nan")), (3.0, 7.0), (None, None)], "a double, b double")
     medians = {r.feature: r.median for r in fit_medians(rows, ["a", "b"]).collect()}
