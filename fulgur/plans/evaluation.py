@@ -25,7 +25,8 @@ def labelled_scores(spark: SparkSession, data_dir: str) -> DataFrame:
                             FeatureOptions(targets=True, families=("targets", "calendar", "regime")))
     labels = feats.select("airport", "lightning_id", "dist", "icloud", "season", "cg_20km",
                           "y_10", "y_15", "y_30", "y_15_3k")
-    scores = latest_scores(read_table(spark, data_dir, "strike_scores"))
+    scores = read_table(spark, data_dir, "strike_scores")
+    scores = latest_scores(scores, scores.count())
     return labels.join(scores, on=["airport", "lightning_id"], how="inner")
 
 
@@ -102,7 +103,8 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_bands_of(spark: SparkSession, data_dir: str) -> DataFrame:
     strikes = load_clean_strikes(spark, data_dir)
-    scores = latest_scores(read_table(spark, data_dir, "strike_scores"))
+    scores = read_table(spark, data_dir, "strike_scores")
+    scores = latest_scores(scores, scores.count())
     x = strikes.join(scores, on=["airport", "lightning_id"], how="inner") \
         .filter(F.col("probas_15").isNotNull())
     danger = F.lit(1.0) - F.col("probas_15")

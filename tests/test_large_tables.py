@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fulgur import session
 from fulgur.operators.features import FeatureOptions, strike_features
 from fulgur.schema import STRIKE_COLUMNS
+from fulgur.sources.scores import latest_scores
 from fulgur.sources.strikes import clean_strikes
 
 
@@ -31,3 +32,10 @@ def test_cleaning_and_features(strikes):
     assert clean.count() == 3_000 and most_in_a_task(clean) < 250
     features = strike_features(strikes, None, FeatureOptions(families=("amplitude",)))
     assert features.count() == 3_000 and most_in_a_task(features) < 400
+
+
+def test_latest_scores(spark, strikes):
+    scores = strikes.select("airport", "lightning_id", F.col("date").alias("scored_at"), F.lit("v1").alias("model_version"),
+                            *(F.lit(0.5).alias(c) for c in ("probas_10", "probas_15", "probas_30", "probas_15_3km")))
+    latest = latest_scores(scores, scores.count())
+    assert latest.count() == 3_000 and most_in_a_task(latest) < 250
