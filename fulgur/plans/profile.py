@@ -18,7 +18,7 @@ from fulgur.operators.quantiles import exact_quantiles
 from fulgur.operators.scalars import with_one_row
 from fulgur.operators.scorecard import safe_ratio
 from fulgur.schema import STRIKE_COLUMNS
-from fulgur.session import materialize
+from fulgur.session import materialize, stored
 from fulgur.sources.strikes import load_clean_strikes
 from fulgur.sources.tables import read_table
 
@@ -118,7 +118,8 @@ def missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, sample std, min, interpolated quartiles and max per measure."""
-    s = load_clean_strikes(spark, data_dir)
+    # Quantiles read the measures several times, so the feed is cleaned once for all of them.
+    s = stored(load_clean_strikes(spark, data_dir).select(*NUMERIC_MEASURES), "measures")
     long = _long(s, [], NUMERIC_MEASURES, "column_name", "v").filter(F.col("v").isNotNull())
     out = long.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("count"), F.avg("v").alias("mean"),
